@@ -68,7 +68,8 @@ def _integer_price(value: Column, source_text: Column | None, pos: Column | None
     if source_text is None or pos is None:
         return plain
     whole_decimal = kind.startswith("DECIMAL(") & kind.endswith(",0)")
-    token = F.get_json_object(source_text, F.concat(F.lit("$["), pos.cast("string"), F.lit("].price")))
+    token = F.call_function("get_json_object", source_text,
+                            F.concat(F.lit("$["), pos.cast("string"), F.lit("].price")))
     return plain | (whole_decimal & F.coalesce(token.rlike(r"^-?[0-9]+$"), F.lit(False)))
 
 

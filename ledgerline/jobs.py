@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators import landing as ld
 from ledgerline.operators import pages as pg
 from ledgerline.operators import rentals as rt
 from ledgerline.sources.tables import read_table
@@ -83,3 +84,21 @@ def sales_page_decode(spark: SparkSession, tables_dir: str, start: str | None =
 def sales_csv_columns(spark: SparkSession, tables_dir: str, start: str | None = None,
                       end: str | None = None) -> DataFrame:
     return pg.csv_columns(read_table(spark, tables_dir, "sale_pages"), start, end)
+
+
+# ---------------------------------------------------------------- landing folders
+
+def sales_json_folder_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ld.json_folder_scan(read_table(spark, tables_dir, "landing_files"))
+
+
+def sales_converted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ld.converted_files(read_table(spark, tables_dir, "landing_files"))
+
+
+def sales_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ld.schema_faults(read_table(spark, tables_dir, "landing_files"))
+
+
+def sales_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ld.typed_records(read_table(spark, tables_dir, "landing_files"))
