@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import landing as ld
 from ledgerline.operators import pages as pg
 from ledgerline.operators import rentals as rt
+from ledgerline.plans import raw_zone as rz
+from ledgerline.session import job_folder
 from ledgerline.sources.tables import read_table
 
 
@@ -102,3 +104,40 @@ def sales_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.typed_records(read_table(spark, tables_dir, "landing_files"))
+
+
+# ---------------------------------------------------------------- raw landing zone
+
+def _root(spark: SparkSession, root: str | None, job: str) -> str:
+    return root if root else job_folder(spark, job)
+
+
+def sales_extract_raw(spark: SparkSession, tables_dir: str, start: str | None = None,
+                      end: str | None = None, raw_root: str | None = None) -> DataFrame:
+    """Load the page table's days of ``[start, end)`` into a raw zone; per-day report."""
+    pages = read_table(spark, tables_dir, "sale_pages")
+    return rz.extract_raw(pages, start, end, _root(spark, raw_root, "raw"))
+
+
+def sales_load_report(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
+    """Records held per day of a raw zone; without a zone, one is loaded from all days first."""
+    if raw_root is None:
+        raw_root = job_folder(spark, "raw")
+        rz.extract_raw(read_table(spark, tables_dir, "sale_pages"), None, None, raw_root)
+    return rz.load_report(spark, raw_root)
+
+
+def sales_raw_zone_scan(spark: SparkSession, tables_dir: str, start: str | None = None,
+                        end: str | None = None, raw_root: str | None = None) -> DataFrame:
+    """Records of a raw zone for ``[start, end)``; without a zone, one is loaded from all days first."""
+    if raw_root is None:
+        raw_root = job_folder(spark, "raw")
+        rz.extract_raw(read_table(spark, tables_dir, "sale_pages"), None, None, raw_root)
+    return rz.raw_zone_scan(spark, raw_root, start, end)
+
+
+def sales_catch_up(spark: SparkSession, tables_dir: str, start: str | None, end: str | None,
+                   raw_root: str) -> DataFrame:
+    """Days of ``[start, end)`` not yet held by the raw zone at ``raw_root``."""
+    pages = read_table(spark, tables_dir, "sale_pages")
+    return rz.catch_up(pages, start, end, rz.load_report(spark, raw_root))

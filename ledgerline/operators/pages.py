@@ -36,11 +36,15 @@ def pages_in_range(pages: DataFrame, start: str | dt.date | None = None,
     return pages.where(in_range(F.col("ds"), s, e))
 
 
-def page_scan(pages: DataFrame, start: str | dt.date | None = None,
-              end: str | dt.date | None = None) -> DataFrame:
-    """(feed, ds, stop_page, records, outcome) for every shop-day of the range."""
-    p = pages_in_range(pages, start, end)
-    per_page = (p.select(*PAGE_KEY, "status", element_count("body").alias("n"))
+def day_decisions(pages: DataFrame) -> DataFrame:
+    """Per shop-day: stop page, pages read, faulty pages, element count and flags.
+
+    ``complete`` is true once the stop page and every page below it are
+    present, so no later page row can change the day's decision (rows equal
+    in feed, ds and page are copies).  ``ok`` is true for a complete day whose
+    read pages are all 200 replies holding JSON arrays.
+    """
+    per_page = (pages.select(*PAGE_KEY, "status", element_count("body").alias("n"))
                 .groupBy(*PAGE_KEY).agg(F.min("status").alias("status"), F.min("n").alias("n")))
     stops = per_page.groupBy(*DAY_KEY).agg(
         F.min(F.when(F.col("status") == 404, F.col("page"))).alias("stop_page"))
@@ -51,14 +55,25 @@ def page_scan(pages: DataFrame, start: str | dt.date | None = None,
                   F.count_if((F.col("status") != 200) | F.col("n").isNull()).alias("bad_pages"),
                   F.sum("n").alias("n")))
     days = stops.join(below, DAY_KEY, "left")
-    ok = (F.col("stop_page").isNotNull()
-          & (F.coalesce(F.col("pages_read"), F.lit(0)) == F.col("stop_page") - 1)
-          & (F.coalesce(F.col("bad_pages"), F.lit(0)) == 0))
+    complete = F.col("stop_page").isNotNull() & (
+        F.coalesce(F.col("pages_read"), F.lit(0)) == F.col("stop_page") - 1)
+    return days.select(
+        *DAY_KEY, F.col("stop_page").cast("int").alias("stop_page"),
+        F.coalesce(F.col("pages_read"), F.lit(0)).alias("pages_read"),
+        F.coalesce(F.col("bad_pages"), F.lit(0)).alias("bad_pages"),
+        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        complete.alias("complete"),
+        (complete & (F.coalesce(F.col("bad_pages"), F.lit(0)) == 0)).alias("ok"))
+
+
+def page_scan(pages: DataFrame, start: str | dt.date | None = None,
+              end: str | dt.date | None = None) -> DataFrame:
+    """(feed, ds, stop_page, records, outcome) for every shop-day of the range."""
+    days = day_decisions(pages_in_range(pages, start, end))
     return days.select(
-        *DAY_KEY,
-        F.col("stop_page").cast("int"),
-        F.when(ok, F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("records"),
-        F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("outcome"))
+        *DAY_KEY, "stop_page",
+        F.when(F.col("ok"), F.col("n")).cast("bigint").alias("records"),
+        F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("failed")).alias("outcome"))
 
 
 def read_pages(pages: DataFrame, scan: DataFrame) -> DataFrame:
