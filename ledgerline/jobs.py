@@ -16,6 +16,7 @@ from ledgerline.operators import landing as ld
 from ledgerline.operators import pages as pg
 from ledgerline.operators import rentals as rt
 from ledgerline.plans import raw_zone as rz
+from ledgerline.plans import staging as st
 from ledgerline.session import job_folder
 from ledgerline.sources.tables import read_table
 
@@ -141,3 +142,39 @@ def sales_catch_up(spark: SparkSession, tables_dir: str, start: str | None, end:
     """Days of ``[start, end)`` not yet held by the raw zone at ``raw_root``."""
     pages = read_table(spark, tables_dir, "sale_pages")
     return rz.catch_up(pages, start, end, rz.load_report(spark, raw_root))
+
+
+# ---------------------------------------------------------------- backfill to staging
+
+def sales_backfill_staging(spark: SparkSession, tables_dir: str, start: str | None = None,
+                           end: str | None = None, root: str | None = None,
+                           batch_days: int | None = None) -> DataFrame:
+    """Extract and stage every shop-day of ``[start, end)``; per-day outcome report."""
+    pages = read_table(spark, tables_dir, "sale_pages")
+    return st.backfill_staging(pages, start, end, _root(spark, root, "backfill"), batch_days)
+
+
+def sales_backfill_resume(spark: SparkSession, tables_dir: str, start: str | None, end: str | None,
+                          root: str) -> DataFrame:
+    """Finish a stopped backfill under ``root``; the report of the whole range."""
+    pages = read_table(spark, tables_dir, "sale_pages")
+    return st.resume_backfill(pages, start, end, root)
+
+
+def _staged_root(spark: SparkSession, tables_dir: str, root: str | None) -> str:
+    if root is None:
+        root = job_folder(spark, "backfill")
+        st.backfill_staging(read_table(spark, tables_dir, "sale_pages"), None, None, root)
+    return root
+
+
+def sales_staged_scan(spark: SparkSession, tables_dir: str, start: str | None = None,
+                      end: str | None = None, root: str | None = None) -> DataFrame:
+    """Staged records of ``[start, end)``; without a root, all days are backfilled first."""
+    return st.staged_scan(spark, _staged_root(spark, tables_dir, root), start, end)
+
+
+def sales_daily_totals(spark: SparkSession, tables_dir: str, start: str | None = None,
+                       end: str | None = None, root: str | None = None) -> DataFrame:
+    """Record count and price total per staged day; without a root, all days are backfilled first."""
+    return st.daily_totals(spark, _staged_root(spark, tables_dir, root), start, end)

@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_records import element_count, json_array, json_text
+from ledgerline.functions.json_records import element_count, is_valid_sale, json_array, json_text
 from ledgerline.functions.paths import check_range, in_range
 
 DAY_KEY = ["feed", "ds"]
@@ -36,16 +36,27 @@ def pages_in_range(pages: DataFrame, start: str | dt.date | None = None,
     return pages.where(in_range(F.col("ds"), s, e))
 
 
+def invalid_count(body: str = "body") -> Column:
+    """Number of array elements of a page body that are not valid sales records."""
+    return F.size(F.filter(json_array(body), lambda x, i: ~is_valid_sale(x, F.col(body), i)))
+
+
 def day_decisions(pages: DataFrame) -> DataFrame:
     """Per shop-day: stop page, pages read, faulty pages, element count and flags.
 
     ``complete`` is true once the stop page and every page below it are
     present, so no later page row can change the day's decision (rows equal
     in feed, ds and page are copies).  ``ok`` is true for a complete day whose
-    read pages are all 200 replies holding JSON arrays.
+    read pages are all 200 replies holding JSON arrays.  ``invalid`` counts
+    the elements of the read pages that break the four-field sales schema;
+    the validity test sees the original number tokens, so ``10.0`` is told
+    from ``10``.  Unused columns are pruned by the optimizer, so callers that
+    only need the outcome never evaluate the record checks.
     """
-    per_page = (pages.select(*PAGE_KEY, "status", element_count("body").alias("n"))
-                .groupBy(*PAGE_KEY).agg(F.min("status").alias("status"), F.min("n").alias("n")))
+    per_page = (pages.select(*PAGE_KEY, "status", element_count("body").alias("n"),
+                             invalid_count("body").alias("invalid"))
+                .groupBy(*PAGE_KEY).agg(F.min("status").alias("status"), F.min("n").alias("n"),
+                                        F.min("invalid").alias("invalid")))
     stops = per_page.groupBy(*DAY_KEY).agg(
         F.min(F.when(F.col("status") == 404, F.col("page"))).alias("stop_page"))
     below = (per_page.join(stops, DAY_KEY)
@@ -53,7 +64,7 @@ def day_decisions(pages: DataFrame) -> DataFrame:
              .groupBy(*DAY_KEY)
              .agg(F.count("*").alias("pages_read"),
                   F.count_if((F.col("status") != 200) | F.col("n").isNull()).alias("bad_pages"),
-                  F.sum("n").alias("n")))
+                  F.sum("n").alias("n"), F.sum("invalid").alias("invalid")))
     days = stops.join(below, DAY_KEY, "left")
     complete = F.col("stop_page").isNotNull() & (
         F.coalesce(F.col("pages_read"), F.lit(0)) == F.col("stop_page") - 1)
@@ -62,6 +73,7 @@ def day_decisions(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("pages_read"), F.lit(0)).alias("pages_read"),
         F.coalesce(F.col("bad_pages"), F.lit(0)).alias("bad_pages"),
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.coalesce(F.col("invalid"), F.lit(0)).alias("invalid"),
         complete.alias("complete"),
         (complete & (F.coalesce(F.col("bad_pages"), F.lit(0)) == 0)).alias("ok"))
 
