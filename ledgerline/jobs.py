@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import landing as ld
 from ledgerline.operators import pages as pg
 from ledgerline.operators import rentals as rt
+from ledgerline.plans import csv_publish as cp
 from ledgerline.plans import raw_zone as rz
 from ledgerline.plans import staging as st
 from ledgerline.session import job_folder
@@ -178,3 +179,20 @@ def sales_daily_totals(spark: SparkSession, tables_dir: str, start: str | None =
                        end: str | None = None, root: str | None = None) -> DataFrame:
     """Record count and price total per staged day; without a root, all days are backfilled first."""
     return st.daily_totals(spark, _staged_root(spark, tables_dir, root), start, end)
+
+
+# ---------------------------------------------------------------- CSV export and publish
+
+def sales_csv_export(spark: SparkSession, tables_dir: str, start: str | None = None,
+                     end: str | None = None, out_root: str | None = None) -> DataFrame:
+    """One CSV per loadable day of ``[start, end)``; the cells as read back from the files."""
+    pages = read_table(spark, tables_dir, "sale_pages")
+    return cp.csv_export(pages, start, end, _root(spark, out_root, "csv"))
+
+
+def sales_publish_csv(spark: SparkSession, tables_dir: str, start: str | None = None,
+                      end: str | None = None, target_root: str | None = None,
+                      layout: str = cp.DEFAULT_LAYOUT) -> DataFrame:
+    """Publish each loadable day of ``[start, end)`` as ``<feed>/<layout>/sales_<ds>.csv``."""
+    pages = read_table(spark, tables_dir, "sale_pages")
+    return cp.publish_csv(pages, start, end, _root(spark, target_root, "published"), layout)
