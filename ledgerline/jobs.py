@@ -16,6 +16,7 @@ from ledgerline.operators import landing as ld
 from ledgerline.operators import pages as pg
 from ledgerline.operators import rentals as rt
 from ledgerline.plans import csv_publish as cp
+from ledgerline.plans import landing_stage as ls
 from ledgerline.plans import raw_zone as rz
 from ledgerline.plans import staging as st
 from ledgerline.session import job_folder
@@ -108,6 +109,13 @@ def sales_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.typed_records(read_table(spark, tables_dir, "landing_files"))
 
 
+def sales_stage_avro(spark: SparkSession, tables_dir: str, folders: list[str] | None = None,
+                     stage_root: str | None = None) -> DataFrame:
+    """Stage the landing folders (default all) as Avro, one file per JSON file; per-file report."""
+    files = read_table(spark, tables_dir, "landing_files")
+    return ls.stage_avro(files, _root(spark, stage_root, "stage"), folders)
+
+
 # ---------------------------------------------------------------- raw landing zone
 
 def _root(spark: SparkSession, root: str | None, job: str) -> str:

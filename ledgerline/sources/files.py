@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -49,3 +51,39 @@ def escape_partition_value(value: str) -> str:
     """A partition value as Spark writes it in a ``key=value`` folder name."""
     special = set('"#%\'*/:=?\\\x7f{[]^')
     return "".join(f"%{ord(c):02X}" if (c in special or ord(c) < 0x20) else c for c in value)
+
+
+def replace_files(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
+    """Move many ``(source, target)`` files, replacing targets, with parallel file-system calls.
+
+    Moves are metadata operations on most file systems; running them from a
+    thread pool keeps a publish of many days from waiting on each call in turn.
+    """
+    if not moves:
+        return
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(lambda m: replace_file(spark, m[0], m[1]), moves))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file onto ``target``, replacing a file already there."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src_fs, src = _fs_path(spark, source)
+    dst_fs, dst = _fs_path(spark, target)
+    dst_fs.mkdirs(dst.getParent())
+    jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src, dst_fs, dst, False, True, conf)
+
+
+def data_files(spark: SparkSession, root: str) -> list[str]:
+    """Every data file under ``root`` (names starting with '_' or '.' skipped), from one recursive listing."""
+    fs, p = _fs_path(spark, root)
+    if not fs.exists(p):
+        return []
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        path = it.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            out.append(path.toString())
+    return out
