@@ -81,7 +81,11 @@ def day_decisions(pages: DataFrame) -> DataFrame:
 def page_scan(pages: DataFrame, start: str | dt.date | None = None,
               end: str | dt.date | None = None) -> DataFrame:
     """(feed, ds, stop_page, records, outcome) for every shop-day of the range."""
-    days = day_decisions(pages_in_range(pages, start, end))
+    return outcomes(day_decisions(pages_in_range(pages, start, end)))
+
+
+def outcomes(days: DataFrame) -> DataFrame:
+    """The page-scan columns of :func:`day_decisions` rows."""
     return days.select(
         *DAY_KEY, "stop_page",
         F.when(F.col("ok"), F.col("n")).cast("bigint").alias("records"),
