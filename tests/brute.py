@@ -45,3 +45,16 @@ def valid_sale(e) -> bool:
         return False
     price = e.get("price")
     return isinstance(price, int) and not isinstance(price, bool) and INT_MIN <= price <= INT_MAX
+
+
+def canonical(value) -> str:
+    """JSON text of a value with sorted keys and whole floats as integers, for value comparison."""
+    def walk(v):
+        if isinstance(v, float) and v.is_integer():
+            return int(v)
+        if isinstance(v, dict):
+            return {k: walk(x) for k, x in v.items()}
+        if isinstance(v, list):
+            return [walk(x) for x in v]
+        return v
+    return json.dumps(walk(value), sort_keys=True)
