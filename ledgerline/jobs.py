@@ -20,6 +20,7 @@ from ledgerline.plans import landing_stage as ls
 from ledgerline.plans import raw_zone as rz
 from ledgerline.plans import staging as st
 from ledgerline.session import job_folder
+from ledgerline.sources.rest_pages import read_sales_api
 from ledgerline.sources.tables import read_table
 
 
@@ -204,3 +205,17 @@ def sales_publish_csv(spark: SparkSession, tables_dir: str, start: str | None =
     """Publish each loadable day of ``[start, end)`` as ``<feed>/<layout>/sales_<ds>.csv``."""
     pages = read_table(spark, tables_dir, "sale_pages")
     return cp.publish_csv(pages, start, end, _root(spark, target_root, "published"), layout)
+
+
+# ---------------------------------------------------------------- live API
+
+def sales_api_extract(spark: SparkSession, url: str, feeds: list[str], start: str, end: str,
+                      raw_root: str, **options: str) -> DataFrame:
+    """Fetch ``[start, end)`` for the feeds from the live paged API into a raw zone; per-day report.
+
+    The replies are checkpointed first, so the API is called once per page
+    however many steps read them.
+    """
+    pages = read_sales_api(spark, url, feeds, start, end, **options)
+    pages = pages.checkpoint(eager=True)
+    return rz.extract_raw(pages, start, end, raw_root)
