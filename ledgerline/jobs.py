@@ -19,7 +19,7 @@ from ledgerline.plans import csv_publish as cp
 from ledgerline.plans import landing_stage as ls
 from ledgerline.plans import raw_zone as rz
 from ledgerline.plans import staging as st
-from ledgerline.session import job_folder
+from ledgerline.session import checkpoint_root, job_folder
 from ledgerline.sources.rest_pages import read_sales_api
 from ledgerline.sources.tables import read_table
 
@@ -216,6 +216,6 @@ def sales_api_extract(spark: SparkSession, url: str, feeds: list[str], start: st
     The replies are checkpointed first, so the API is called once per page
     however many steps read them.
     """
-    pages = read_sales_api(spark, url, feeds, start, end, **options)
-    pages = pages.checkpoint(eager=True)
+    checkpoint_root(spark)
+    pages = read_sales_api(spark, url, feeds, start, end, **options).checkpoint(eager=True)
     return rz.extract_raw(pages, start, end, raw_root)
