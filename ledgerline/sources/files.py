@@ -47,22 +47,28 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     fs.delete(p, True)
 
 
-def escape_partition_value(value: str) -> str:
-    """A partition value as Spark writes it in a ``key=value`` folder name."""
-    special = set('"#%\'*/:=?\\\x7f{[]^')
-    return "".join(f"%{ord(c):02X}" if (c in special or ord(c) < 0x20) else c for c in value)
-
-
 def replace_files(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
     """Move many ``(source, target)`` files, replacing targets, with parallel file-system calls.
 
-    Moves are metadata operations on most file systems; running them from a
-    thread pool keeps a publish of many days from waiting on each call in turn.
+    Moves are metadata operations on most file systems; the file system and
+    rename options are looked up once, and the moves run from a thread pool
+    so a publish of many days does not wait on each call in turn.
     """
     if not moves:
         return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path
+    first = hpath(moves[0][1])
+    fs = first.getFileSystem(conf)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(first.toUri(), conf)
+    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    parents = sorted({t.rsplit("/", 1)[0] for _, t in moves})
+
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(lambda m: replace_file(spark, m[0], m[1]), moves))
+        list(pool.map(lambda d: fs.mkdirs(hpath(d)), parents))
+        list(pool.map(lambda m: fc.rename(hpath(m[0]), hpath(m[1]), opts), moves))
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -76,7 +82,10 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
 
 
 def data_files(spark: SparkSession, root: str) -> list[str]:
-    """Every data file under ``root`` (names starting with '_' or '.' skipped), from one recursive listing."""
+    """Every data file under ``root`` (names starting with '_' or '.' skipped), from one recursive listing.
+
+    Meant for small folders; :func:`partition_files` lists large outputs with Spark.
+    """
     fs, p = _fs_path(spark, root)
     if not fs.exists(p):
         return []
@@ -87,3 +96,16 @@ def data_files(spark: SparkSession, root: str) -> list[str]:
         if not path.getName().startswith(("_", ".")):
             out.append(path.toString())
     return out
+
+
+def partition_files(spark: SparkSession, root: str, schema: str) -> list:
+    """(path, <partition columns>) of every data file of a partitioned output, listed by Spark.
+
+    ``schema`` names the partition columns, e.g. ``"feed string, ds date"``.
+    The ``binaryFile`` reader lists the folders in parallel and, with only
+    the path selected, never reads file contents.
+    """
+    df = (spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, "
+                                                  "content binary, " + schema).load(root))
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return df.select("path", *cols).collect()
