@@ -23,7 +23,7 @@ from ledgerline.functions.json_records import SALE_AVRO_SCHEMA, STRING_FIELDS
 from ledgerline.operators import landing as ld
 from ledgerline.plans.staging import AVRO_FORMAT
 from ledgerline.session import checkpoint_root, job_folder
-from ledgerline.sources.files import copy_file, data_files, remove_own_folder, replace_files
+from ledgerline.sources.files import copy_file, data_files, partition_files, remove_own_folder, replace_files
 
 REPORT_COLUMNS = ["folder", "file_name", "staged_name", "records", "outcome"]
 SALE_SCHEMA = "client string, purchase_date string, product string, price int"
@@ -70,7 +70,7 @@ def stage_avro(files: DataFrame, stage_root: str, folders: list[str] | DataFrame
     (rows.repartition("file_id").write.format(AVRO_FORMAT).mode("overwrite")
      .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", codec)
      .partitionBy("file_id").save(f"{scratch}/files"))
-    written = {p.split("/")[-2][len("file_id="):]: p for p in data_files(spark, f"{scratch}/files")}
+    written = {r.file_id: r.path for r in partition_files(spark, f"{scratch}/files", "file_id string")}
     empty = None
     if any(r["records"] == 0 for r in todo):
         (spark.createDataFrame([], SALE_SCHEMA).coalesce(1).write.format(AVRO_FORMAT)
