@@ -96,3 +96,36 @@ def read_staged_folders(spark: SparkSession, stage_root: str) -> DataFrame:
     return (spark.read.format(AVRO_FORMAT).schema(SALE_SCHEMA).option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.avro").load(stage_root)
             .select(F.input_file_name().alias("path"), *STRING_FIELDS, "price"))
+
+
+# The conversion stated in SQL over the file table: selected files, folder faults and records per file.
+SELECTED_FILES_SQL = """
+WITH f AS (
+  SELECT array_to_string(string_split(path, '/')[1:4], '/') AS folder, string_split(path, '/')[5] AS file_name,
+         len(string_split(path, '/')) AS depth, content
+  FROM landing_files)
+SELECT folder, file_name, regexp_replace(file_name, '\\.json$', '.avro') AS staged_name, content
+FROM f WHERE depth = 5 AND suffix(file_name, '.json')
+"""
+
+STAGE_AVRO_SQL = "WITH sel AS (" + SELECTED_FILES_SQL + """),
+arr AS (SELECT *, json_valid(content) AND json_type(content) = 'ARRAY' AS is_array FROM sel),
+e AS (SELECT folder, file_name, unnest(json_extract(content, '$[*]')) AS e FROM arr WHERE is_array),
+bad AS (
+  SELECT folder, count(*) AS faults FROM e
+  WHERE NOT coalesce(json_type(e) = 'OBJECT'
+    AND json_type(e, '$.client') = 'VARCHAR' AND json_type(e, '$.purchase_date') = 'VARCHAR'
+    AND json_type(e, '$.product') = 'VARCHAR' AND json_type(e, '$.price') IN ('BIGINT', 'UBIGINT')
+    AND CAST(json_extract(e, '$.price') AS HUGEINT) BETWEEN -2147483648 AND 2147483647, false)
+  GROUP BY folder
+  UNION ALL
+  SELECT folder, count(*) FROM arr WHERE NOT is_array GROUP BY folder),
+folders AS (SELECT folder, coalesce(sum(faults), 0) AS faults FROM (SELECT DISTINCT folder FROM sel)
+            LEFT JOIN bad USING (folder) GROUP BY folder)
+SELECT a.folder, a.file_name, a.staged_name,
+       CASE WHEN f.faults = 0 THEN CAST(json_array_length(a.content) AS BIGINT) END AS records,
+       CASE WHEN f.faults = 0 THEN 'ok' ELSE 'failed' END AS outcome
+FROM arr a JOIN folders f USING (folder)
+"""
+
+CONVERTED_FILES_SQL = "SELECT folder, file_name, staged_name FROM (" + SELECTED_FILES_SQL + ")"

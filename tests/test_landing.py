@@ -6,9 +6,12 @@ import datetime as dt
 import json
 import os
 
+import duckdb
+import pandas as pd
 from pyspark.sql import functions as F
 
 from brute import valid_sale
+from helpers import duck, norm
 from ledgerline.operators import landing as ld
 from ledgerline.plans import landing_stage as ls
 from ledgerline.streaming import landing_stream as lstream
@@ -123,3 +126,17 @@ def test_stream_stage_equals_batch(spark, out_dir):
     expected = sorted(map(tuple, ls.stage_avro(files, f"{out_dir}/batch").collect()), key=str)
     assert got == expected
     assert ls.read_staged_folders(spark, stage).count() == ls.read_staged_folders(spark, f"{out_dir}/batch").count()
+
+
+def test_stage_report_matches_sql(spark, sf_small, out_dir):
+    files = odd_files(spark)
+    con = duckdb.connect()
+    landing_files = pd.DataFrame(files.collect(), columns=files.columns)
+    con.register("landing_files", landing_files)
+    expected = con.execute(ls.STAGE_AVRO_SQL).fetchall()
+    assert norm(ls.stage_avro(files, f"{out_dir}/odd").collect()) == norm(expected)
+    table = spark.read.parquet(f"{sf_small}/landing_files.parquet")
+    assert norm(ls.stage_avro(table, f"{out_dir}/tables").collect()) == norm(
+        duck(sf_small).execute(ls.STAGE_AVRO_SQL).fetchall())
+    assert norm(ld.converted_files(table).collect()) == norm(
+        duck(sf_small).execute(ls.CONVERTED_FILES_SQL).fetchall())
