@@ -101,3 +101,52 @@ def typed_records(files: DataFrame, folders: DataFrame | None = None) -> DataFra
 def valid_elements(elements: DataFrame) -> DataFrame:
     """Element rows with an ``ok`` flag telling whether each is a valid sale."""
     return elements.withColumn("ok", is_valid_sale(F.col("value"), F.col("content"), F.col("pos")))
+
+
+# File selection stated in SQL over the file table.
+SELECTED_FILES_SQL = """
+WITH f AS (
+  SELECT array_to_string(string_split(path, '/')[1:4], '/') AS folder, string_split(path, '/')[5] AS file_name,
+         len(string_split(path, '/')) AS depth, content
+  FROM landing_files)
+SELECT folder, file_name, regexp_replace(file_name, '\\.json$', '.avro') AS staged_name, content
+FROM f WHERE depth = 5 AND suffix(file_name, '.json')
+"""
+
+CONVERTED_FILES_SQL = "SELECT folder, file_name, staged_name FROM (" + SELECTED_FILES_SQL + ")"
+
+# Every break of the four-field schema, stated in SQL; a price is an integer when its token is digits only.
+_ELEMENTS_CTES = "WITH sel AS (" + SELECTED_FILES_SQL + """),
+arr AS (SELECT *, coalesce(json_valid(content) AND json_type(content) = 'ARRAY', false) AS is_array FROM sel),
+e AS (
+  SELECT folder, file_name, content, pos, json_extract(content, '$[' || pos || ']') AS e
+  FROM (SELECT *, unnest(range(CAST(json_array_length(content) AS BIGINT))) AS pos FROM arr WHERE is_array)),
+f AS (
+  SELECT folder, file_name, pos, e, field, json_type(e, '$.' || field) AS t,
+         CAST(json_extract(e, '$.' || field) AS VARCHAR) AS token
+  FROM e, (VALUES ('client'), ('purchase_date'), ('product'), ('price')) v(field)
+  WHERE json_type(e) = 'OBJECT'),
+faults AS (
+  SELECT folder, file_name, CAST(NULL AS INTEGER) AS pos, CAST(NULL AS VARCHAR) AS field, 'not_array' AS fault
+  FROM arr WHERE NOT is_array
+  UNION ALL
+  SELECT folder, file_name, CAST(pos AS INTEGER), NULL, 'not_object' FROM e WHERE json_type(e) <> 'OBJECT'
+  UNION ALL
+  SELECT folder, file_name, CAST(pos AS INTEGER), field,
+         CASE WHEN t IS NULL THEN 'missing' WHEN t = 'NULL' THEN 'null'
+              WHEN field <> 'price' AND t <> 'VARCHAR' THEN 'wrong_type'
+              WHEN field = 'price' AND NOT regexp_full_match(token, '-?[0-9]+') THEN 'wrong_type'
+              WHEN field = 'price' AND NOT coalesce(TRY_CAST(token AS HUGEINT)
+                   BETWEEN -2147483648 AND 2147483647, false) THEN 'out_of_range' END
+  FROM f)
+"""
+
+SCHEMA_CHECK_SQL = _ELEMENTS_CTES + "SELECT folder, file_name, pos, field, fault FROM faults WHERE fault IS NOT NULL"
+
+TYPED_RECORDS_SQL = _ELEMENTS_CTES + """
+SELECT e.folder, CAST(string_split(e.folder, '/')[4] AS DATE) AS ds, e.file_name, CAST(e.pos AS INTEGER) AS pos,
+       json_extract_string(e.e, '$.client') AS client, json_extract_string(e.e, '$.purchase_date') AS purchase_date,
+       json_extract_string(e.e, '$.product') AS product, CAST(json_extract(e.e, '$.price') AS INTEGER) AS price
+FROM e
+WHERE e.folder NOT IN (SELECT folder FROM faults WHERE fault IS NOT NULL)
+"""

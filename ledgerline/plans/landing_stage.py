@@ -98,17 +98,8 @@ def read_staged_folders(spark: SparkSession, stage_root: str) -> DataFrame:
             .select(F.input_file_name().alias("path"), *STRING_FIELDS, "price"))
 
 
-# The conversion stated in SQL over the file table: selected files, folder faults and records per file.
-SELECTED_FILES_SQL = """
-WITH f AS (
-  SELECT array_to_string(string_split(path, '/')[1:4], '/') AS folder, string_split(path, '/')[5] AS file_name,
-         len(string_split(path, '/')) AS depth, content
-  FROM landing_files)
-SELECT folder, file_name, regexp_replace(file_name, '\\.json$', '.avro') AS staged_name, content
-FROM f WHERE depth = 5 AND suffix(file_name, '.json')
-"""
-
-STAGE_AVRO_SQL = "WITH sel AS (" + SELECTED_FILES_SQL + """),
+# The conversion stated in SQL over the file table: folder faults and records per file.
+STAGE_AVRO_SQL = "WITH sel AS (" + ld.SELECTED_FILES_SQL + """),
 arr AS (SELECT *, json_valid(content) AND json_type(content) = 'ARRAY' AS is_array FROM sel),
 e AS (SELECT folder, file_name, unnest(json_extract(content, '$[*]')) AS e FROM arr WHERE is_array),
 bad AS (
@@ -128,4 +119,4 @@ SELECT a.folder, a.file_name, a.staged_name,
 FROM arr a JOIN folders f USING (folder)
 """
 
-CONVERTED_FILES_SQL = "SELECT folder, file_name, staged_name FROM (" + SELECTED_FILES_SQL + ")"
+CONVERTED_FILES_SQL = ld.CONVERTED_FILES_SQL

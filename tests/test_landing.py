@@ -140,3 +140,23 @@ def test_stage_report_matches_sql(spark, sf_small, out_dir):
         duck(sf_small).execute(ls.STAGE_AVRO_SQL).fetchall())
     assert norm(ld.converted_files(table).collect()) == norm(
         duck(sf_small).execute(ls.CONVERTED_FILES_SQL).fetchall())
+
+
+def test_schema_check_matches_sql(spark):
+    d = "landing/sales/o3/2024-03-04"
+    # Made-up records, one per kind of fault.
+    faulty = ('[{"client": null, "purchase_date": "d", "product": "p", "price": 1},'
+              ' {"purchase_date": "d", "product": "p", "price": 1},'
+              ' {"client": "A", "purchase_date": "d", "product": "p", "price": 10.0},'
+              ' {"client": "A", "purchase_date": "d", "product": "p", "price": 1e3},'
+              ' {"client": "A", "purchase_date": "d", "product": "p", "price": 4294967296},'
+              ' {"client": "A", "purchase_date": "d", "product": "p", "price": 12345678901234567890123},'
+              ' {"client": "A", "purchase_date": "d", "product": 3, "price": null},'
+              ' "just text", 7]')
+    files = odd_files(spark, extra=[(f"{d}/sales_2024-03-04.json", _t(4, 1), faulty)])
+    con = duckdb.connect()
+    con.register("landing_files", pd.DataFrame(files.collect(), columns=files.columns))
+    got = ld.schema_faults(files).collect()
+    assert norm(got) == norm(con.execute(ld.SCHEMA_CHECK_SQL).fetchall())
+    assert {r.fault for r in got if r.folder == d} == {"null", "missing", "wrong_type", "out_of_range", "not_object"}
+    assert norm(ld.typed_records(files).collect()) == norm(con.execute(ld.TYPED_RECORDS_SQL).fetchall())
