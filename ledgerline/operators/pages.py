@@ -169,3 +169,27 @@ SELECT s.feed, s.ds, CAST(s.stop_page AS INTEGER) AS stop_page,
                  AND coalesce(b.bad_pages, 0) = 0 THEN 'ok' ELSE 'failed' END AS outcome
 FROM s LEFT JOIN b USING (feed, ds)
 """
+
+
+# The CSV column list stated in SQL: keys of the loadable days' records, numbered by first occurrence.
+CSV_COLUMNS_SQL = """
+WITH scan AS (""" + PAGE_SCAN_SQL + """),
+read AS (
+  SELECT p.feed, p.ds, p.page, any_value(p.body) AS body
+  FROM sale_pages p JOIN scan s USING (feed, ds)
+  WHERE s.outcome = 'ok' AND p.page >= 1 AND p.page < s.stop_page
+  GROUP BY p.feed, p.ds, p.page),
+el AS (
+  SELECT feed, ds, page, pos, json_extract(body, '$[' || pos || ']') AS e
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos FROM read)),
+k AS (
+  SELECT feed, ds, page, pos, key_pos, json_keys(e)[key_pos + 1] AS column_name
+  FROM (SELECT *, unnest(range(CAST(len(json_keys(e)) AS BIGINT))) AS key_pos FROM el
+        WHERE json_type(e) = 'OBJECT')),
+per_key AS (
+  SELECT column_name, min((ds, feed, page, pos, key_pos)) AS first_seen, count(*) AS records
+  FROM k GROUP BY column_name)
+SELECT column_name, CAST(row_number() OVER (ORDER BY first_seen) AS INTEGER) AS ordinal,
+       CAST(records AS BIGINT) AS records
+FROM per_key
+"""
