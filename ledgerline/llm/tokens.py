@@ -1,18 +1,16 @@
 """Token counts of whole texts with public tokenizers.
 
-Texts are cut at safe boundaries, single spaces between two characters that are
-not white space. No token spans such a boundary, so the pieces encode to the same
-ids as the whole text. Short pieces (mostly words) repeat all over a corpus:
-each worker remembers the ids of those it has met and sends only new ones to the
-tokenizer, in batches.
+Long texts are cut at safe boundaries, single spaces between two characters that
+are not white space. No token spans such a boundary, so the pieces encode to the same
+ids as the whole text, and no call to a tokenizer holds more than a bounded piece.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,70 +19,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _GAP = re.compile(r"(?<=\S) (?=\S)")
-_MARK = "￿"  # never a character of text; a text that holds it is cut by the slower pattern
 
+#: How byte-level vocabularies split texts before merging bytes.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-def _library(path: str):
-    """Function from texts to lists of ids, by the library for the file's type."""
+
+def _byte_level(spec: dict) -> Callable[[list[str]], list[bytes]] | None:
+    """Fast encoder for a plain byte-level vocabulary, None if the file asks for anything else.
+
+    Its ids are merge ranks as well, so tiktoken gives the same ids, several times faster.
+    """
+    import tiktoken
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    split = {k: v for k, v in (spec.get("pre_tokenizer") or {}).items() if k != "trim_offsets"}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    simple = all(t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in spec["added_tokens"])
+    if split != plain or spec.get("normalizer") or not simple:
+        return None
+    # Printable bytes stand for themselves in the file, the others for characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    merged = [ranks[bytes(byte[c] for c in "".join(m.split(" ") if isinstance(m, str) else m))] for m in spec["model"]["merges"]]
+    if merged != sorted(merged):
+        return None
+    model = tiktoken.Encoding("vocabulary", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return lambda texts: [model.encode_to_numpy(t, allowed_special="all").astype("<u4").tobytes() for t in texts]
+
+
+def _library(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Function from texts to their ids as little-endian unsigned 32-bit numbers."""
     if path.endswith(".model"):
         import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        # The model marks the start of a text as it marks a space.
-        return lambda texts: model.encode([t.removeprefix(" ") for t in texts], num_threads=1)
+        return lambda texts: [np.array(ids, "<u4").tobytes() for ids in model.encode(texts, num_threads=1)]
+    with open(path, encoding="utf-8") as file:
+        fast = _byte_level(json.load(file))
+    if fast:
+        return fast
     import tokenizers
     model = tokenizers.Tokenizer.from_file(path)
     model.no_truncation()
     model.no_padding()
-    return lambda texts: [e.ids for e in model.encode_batch(texts, add_special_tokens=False)]
+    return lambda texts: [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch(texts, add_special_tokens=False)]
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``memory`` words."""
+    """Encodes texts of any length, in pieces of about ``piece_chars`` characters."""
 
-    def __init__(self, path: str, memory: int = 400_000, piece_chars: int = 200_000):
-        self._encode = _library(path)
-        self._marks_start = path.endswith(".model")
-        self._known: dict[str, bytes | None] = {}
-        self._memory, self._piece_chars = memory, piece_chars
-
-    def _fresh(self, units: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self._encode(units)]
+    def __init__(self, path: str, piece_chars: int = 200_000):
+        self._encode, self._piece_chars = _library(path), piece_chars
+        self._marks_start = path.endswith(".model")  # as it marks a space, which a later piece then goes without
 
     def _pieces(self, text: str) -> Iterator[str]:
-        start = 0
-        while len(text) - start > self._piece_chars:
-            gap = _GAP.search(text, start + self._piece_chars)
-            if gap is None:
-                break
+        start = at = 0
+        while len(text) - at > self._piece_chars and (gap := _GAP.search(text, at + self._piece_chars)):
             yield text[start:gap.start()]
-            start = gap.start()
+            at = gap.start()
+            start = at + self._marks_start
         yield text[start:]
 
-    def _learn(self, units: set[str]) -> None:
-        new = [u for u in units if u not in self._known]
-        if len(self._known) + len(new) > self._memory:
-            self._known.clear()
-            new = list(units)
-        # A word with white space at an edge touches a longer run, which isn't safe to cut.
-        plain = [u for u in new if u and u.removeprefix(" ").strip() == u.removeprefix(" ") != ""]
-        self._known.update(dict.fromkeys(new))
-        self._known.update(zip(plain, self._fresh(plain), strict=True))
-        self._known[""] = b""
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        if self._marks_start:  # a text's own leading space stands beside the mark, not for it
-            texts = [" " + t if t.startswith(" ") else t for t in texts]
-        cut = [(p, [] if _MARK in p or self._marks_start and p.startswith("  ") else p.replace(" ", _MARK + " ").split(_MARK), i)
-               for i, t in enumerate(texts) for p in self._pieces(t)]
-        self._learn(set(chain.from_iterable(units for _, units, _ in cut)))
-        out: list[list[bytes]] = [[] for _ in texts]
-        for piece, units, i in cut:
-            ids = [self._known[u] for u in units] if units else [None]
-            if None in ids:
-                first, *rest = _GAP.split(piece)
-                ids = self._fresh([first, *(" " + u for u in rest)])
-            out[i].append(b"".join(ids))
-        return [b"".join(x) for x in out]
+        pieces = [list(self._pieces(t)) for t in texts]
+        ids = iter(self._encode([p for cut in pieces for p in cut]))
+        return [b"".join(next(ids) for _ in cut) for cut in pieces]
 
 
 @lru_cache(maxsize=2)

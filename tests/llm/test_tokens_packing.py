@@ -27,8 +27,9 @@ def test_words_encode_as_whole_texts(name, piece_chars):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     texts = [t for t in odd_texts() if t is not None]
     rng = random.Random(1)
+    texts += [f"a{chr(c)}b {chr(c)}1  {chr(c)}" for c in range(0x3000) if name.startswith("byte")]
     texts += ["".join(rng.choice("ab .,\n\t'sé<|>") for _ in range(200)) for _ in range(200)]
-    got = [np.frombuffer(x, "<u4").tolist() for x in TextEncoder(path, memory=500, piece_chars=piece_chars).encode(texts)]
+    got = [np.frombuffer(x, "<u4").tolist() for x in TextEncoder(path, piece_chars).encode(texts)]
     if name.endswith(".model"):
         import sentencepiece
         want = sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
