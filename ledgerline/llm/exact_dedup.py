@@ -1,10 +1,9 @@
-"""Exact duplicates of whole texts, found delivery by delivery.
+"""Exact duplicates of whole texts, for a new batch against an immutable snapshot.
 
-Documents arrive in deliveries. Each delivery's distinct texts are sealed in an
-immutable snapshot: exact buckets of content digests, and a static filter per
-bucket. A later delivery first groups its own duplicates, then screens the
-remaining digests with the filters; only positives join the exact buckets, where the
-texts themselves are compared byte for byte.
+A snapshot holds exact buckets of content digests and a static filter per bucket.
+A new batch first groups its own duplicates, then screens the remaining digests with
+the filters; only positives join the exact buckets, where the texts themselves are
+compared byte for byte.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import fuse_filter
@@ -30,11 +29,6 @@ def _content(text: str = "text"):
     return reduce(lambda c, blank: F.replace(c, F.lit(blank), F.lit("")), BLANKS, F.coalesce(F.col(text), F.lit("")))
 
 
-def _groups(keys: DataFrame) -> DataFrame:
-    """One row per digest: its rows and the best of them, combined before the shuffle."""
-    return keys.groupBy("digest").agg(F.sum("size").alias("size"), F.max("best").alias("best"))
-
-
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
 
@@ -67,20 +61,16 @@ def screen(groups: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
             .cogroup(filters.groupBy("bucket")).applyInArrow(probe, "digest binary"))
 
 
-def _same_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Digests of ``pairs`` (digest, old, new) whose two documents hold the same content.
-
-    ``old`` and ``new`` are (doc_id, text_key) of one row each.
-    """
-    sides = stored(pairs.select("digest", F.explode(F.array("old", "new")).alias("who"))
-                   .select("digest", "who.*"), "text-pairs")
+def _same_bytes(docs: DataFrame, sides: DataFrame) -> DataFrame:
+    """Digests that ``sides`` (digest, is_new, doc_id, text_key) has on both sides with equal content."""
     texts = docs.select(F.col("doc_id").alias("id"), text_key().alias("key"), _content().alias("content"))
     found = texts.join(small(sides), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
-    return (found.groupBy("digest").agg((F.min("content") == F.max("content")).alias("same"))
-            .where("same").select("digest"))
+    return (found.groupBy("digest").agg((F.min("content") == F.max("content")).alias("same"),
+                                        (F.min("is_new") != F.max("is_new")).alias("both"))
+            .where("same and both").select("digest"))
 
 
-def exact_duplicates(docs: DataFrame, deliveries: int = 2) -> DataFrame:
+def exact_duplicates(docs: DataFrame, is_new: Column | None = None) -> DataFrame:
     """Group documents whose texts are equal but for white space.
 
     Returns a row per row of ``docs``: (doc_id, keep_id, group_size, kept,
@@ -88,35 +78,29 @@ def exact_duplicates(docs: DataFrame, deliveries: int = 2) -> DataFrame:
     the smallest doc_id; null ids come last. A null text equals an empty one.
     Rows that repeat id and text count in ``group_size`` and share their verdict.
 
-    Documents are dealt to ``deliveries`` by a hash of their id, as if they had
-    arrived in turn.
+    ``is_new`` tells the rows of the new batch from those of the snapshot; without it
+    half of the ids, chosen by hash, are taken as new. The result doesn't depend on it.
     """
     spark = docs.sparkSession
-    # Null ids come last among equals: the flag ranks first, and max() takes the largest struct.
+    is_new = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1 if is_new is None else is_new
+    # max() takes the largest struct: most characters, then a named document, then the smallest id.
     best = F.struct(F.char_length(F.coalesce("text", F.lit(""))).alias("chars"), F.col("doc_id").isNotNull().alias("named"),
                     (-F.col("doc_id")).alias("minus_id"), text_key().alias("text_key"))
     keys = stored(docs.select("doc_id", text_key().alias("text_key"), F.unhex(F.sha2(_content(), 256)).alias("digest"),
-                              F.lit(1).cast("long").alias("size"), best.alias("best"),
-                              F.pmod(F.xxhash64("doc_id"), F.lit(deliveries)).alias("delivery")), "content-keys")
-    known: list[DataFrame] = []
-    for turn in range(deliveries):
-        incoming = stored(_groups(keys.where(F.col("delivery") == turn)), "incoming-groups")
-        merged = []
-        for groups, filters, buckets in known:
-            who = lambda c: F.struct((-F.col(f"{c}.minus_id")).alias("doc_id"), F.col(f"{c}.text_key").alias("text_key"))
-            positives = stored(screen(incoming, filters, buckets), "filter-positives")
-            pairs = (groups.join(small(positives), "digest", "left_semi")
-                     .join(incoming.select("digest", F.col("best").alias("new")), "digest")
-                     .select("digest", who("best").alias("old"), who("new").alias("new")))
-            same = small(stored(_same_bytes(docs, stored(pairs, "bucket-matches")), "same-texts"))
-            merged.append((stored(_groups(groups.unionByName(incoming.join(same, "digest", "left_semi"))), "snapshot"),
-                           filters, buckets))
-            incoming = incoming.join(same, "digest", "left_anti")
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-incoming.count() // BUCKET_ROWS))
-        last = turn == deliveries - 1
-        known = [*merged, (incoming, None if last else stored(seal(incoming, buckets), "snapshot-filters"), buckets)]
-    groups = reduce(DataFrame.unionByName, (g for g, _, _ in known))
-    return (keys.drop("size", "best").join(groups, "digest")
+                              best.alias("best"), F.coalesce(is_new, F.lit(False)).alias("is_new")), "content-keys")
+    groups = stored(keys.groupBy("digest", "is_new").agg(F.count("*").alias("size"), F.max("best").alias("best")),
+                    "content-groups")
+    snapshot, batch = groups.where("not is_new"), groups.where("is_new")
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-groups.count() // BUCKET_ROWS))
+    positives = stored(screen(batch, seal(snapshot, buckets), buckets), "filter-positives")
+    matches = stored(groups.join(small(positives), "digest", "left_semi")
+                     .select("digest", "is_new", (-F.col("best.minus_id")).alias("doc_id"), "best.text_key"), "bucket-matches")
+    same = small(stored(_same_bytes(docs, matches), "same-texts"))
+    merged = (groups.join(same, "digest", "left_semi").groupBy("digest")
+              .agg(F.sum("size").alias("size"), F.max("best").alias("best"))
+              .select("digest", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_new"), "size", "best"))
+    groups = groups.join(same, "digest", "left_anti").unionByName(merged)
+    return (keys.drop("best").join(groups, ["digest", "is_new"])
             .select("doc_id", (-F.col("best.minus_id")).alias("keep_id"), F.col("size").alias("group_size"),
                     (F.col("doc_id").eqNullSafe(-F.col("best.minus_id"))
                      & (F.col("text_key") == F.col("best.text_key"))).alias("kept"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tables import small, stored
+
 #: White-space-separated words of a text.
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -32,10 +34,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     level = (share * total - F.coalesce(F.sum(limit).over(before), F.lit(0.0))) / F.sum("weight").over(rest)
     # The level is right from the first source on that stays below its limit.
     levels = weighed.withColumn("level", level).withColumn("open", F.col("level") * F.col("weight") < limit)
-    final = F.min(F.when(F.col("open"), F.col("level"))).over(Window.partitionBy())
     first_open = F.first(F.when(F.col("open"), F.col("level")), ignorenulls=True).over(
         fullest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    target = F.least(F.coalesce(first_open, final, F.lit(float("inf"))) * F.col("weight"), limit)
+    target = F.least(F.coalesce(first_open, F.lit(float("inf"))) * F.col("weight"), limit)
     return levels.select("source_key", "source_size", target.alias("target"))
 
 
@@ -66,13 +67,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     rows = (docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long"))
             .withColumn(key, F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
             .withColumn(shard, F.pmod(F.xxhash64("doc_id"), F.lit(shards))))
-    groups = rows.groupBy(key, "source", "size", shard).agg(F.count("*").alias("rows"))
-    targets = source_targets(groups.select(F.col(key).alias("source_key"), "source",
-                                           (F.col("size") * F.col("rows")).alias("size")), weights, share, most)
+    groups = stored(rows.groupBy(key, "source", "size", shard).agg(F.count("*").alias("rows")), "size-groups")
+    targets = stored(source_targets(groups.select(F.col(key).alias("source_key"), "source",
+                                                  (F.col("size") * F.col("rows")).alias("size")), weights, share, most),
+                     "source-targets")
     earlier = Window.partitionBy(key).orderBy("size", shard).rowsBetween(Window.unboundedPreceding, -1)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    places = (groups.withColumn(before, F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
-              .join(targets.withColumnRenamed("source_key", key), key))
+    places = stored(groups.withColumn(before, F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+                    .join(small(targets).withColumnRenamed("source_key", key), key), "size-places")
 
     def crossed(start, first, last):
         """Integers crossed by the copies that ranks after ``first`` up to ``last`` expect."""
@@ -83,8 +85,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     words = [F.sum(F.col("size") * crossed(s, F.col(before), F.col(before) + F.col("rows"))) for s in starts]
     nearest = F.array_min(F.array(*[F.struct(F.abs(w - F.col("target")).alias("off"), s.alias("start"))
                                     for w, s in zip(words, starts, strict=True)]))
-    offsets = places.groupBy(key, "target").agg(nearest["start"].alias(offset)).select(key, offset)
-    places = places.join(offsets, key).select(key, "size", shard, before, offset, "source_size", "target")
+    offsets = stored(places.groupBy(key, "target").agg(nearest["start"].alias(offset)).select(key, offset), "source-offsets")
+    places = small(places.join(small(offsets), key)).select(key, "size", shard, before, offset, "source_size", "target")
     place = Window.partitionBy(key, "size", shard).orderBy("doc_id", F.xxhash64("text"))
     return (rows.join(places, [key, "size", shard])
             .withColumn(rank, F.col(before) + F.row_number().over(place))

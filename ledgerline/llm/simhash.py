@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.tables import keep_one, stored, text_key
+from ledgerline.llm.tables import keep_one, small, stored, text_key
 
 _ALL = np.uint64(2**64 - 1)
 
@@ -192,11 +192,11 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
     """
     keys = stored(fingerprints(docs, words), "fingerprints")
     distinct = stored(keys.groupBy("fingerprint").agg(F.min("doc_id").alias("lead")), "distinct-fingerprints")
-    parts = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
-    linked = distinct.join(parts, distinct["fingerprint"] == parts["node"]).select("fingerprint", "component", "lead")
-    leads = linked.groupBy("component").agg(F.min("lead").alias("component_id"))
-    groups = stored(linked.join(leads, "component").select("fingerprint", "component_id"), "fingerprint-groups")
-    names = (distinct.join(groups, "fingerprint", "left")
+    parts = stored(connected_components(link_fingerprints(distinct.select("fingerprint"), radius)), "linked-fingerprints")
+    linked = distinct.join(small(parts), distinct["fingerprint"] == parts["node"]).select("fingerprint", "component", "lead")
+    leads = stored(linked.groupBy("component").agg(F.min("lead").alias("component_id")), "group-leads")
+    groups = parts.join(small(leads), "component").select(F.col("node").alias("fingerprint"), "component_id")
+    names = (distinct.join(small(groups), "fingerprint", "left")
              .select("fingerprint", F.coalesce("component_id", "lead").alias("component_id")))
     return (keys.join(names, "fingerprint")
             .select("doc_id", "text_key", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),

@@ -39,9 +39,9 @@ def keep_one(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeat both id and text are one document and come out once.
     """
     key = [F.col("v.doc_id").eqNullSafe(F.col("d.doc_id")), F.col("v.text_key") == text_key("d.text")]
-    dropped = stored(verdicts.where(~F.col("kept")).select("doc_id", "text_key").distinct(), "dropped-rows")
-    repeated = stored(verdicts.where("kept").groupBy("doc_id", "text_key").count().where("count > 1")
-                      .select("doc_id", "text_key"), "repeated-rows")
+    noted = stored(verdicts.groupBy("doc_id", "text_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+                   .where("not kept or rows > 1"), "row-verdicts")
+    dropped, repeated = noted.where("not kept"), noted.where("kept")
     out = docs.alias("d").join(small(dropped).alias("v"), key, "left_anti")
     if repeated.isEmpty():
         return out

@@ -10,6 +10,8 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
+from pyspark.sql import functions as F
+
 from ledgerline.llm import fuse_filter, simhash
 from ledgerline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from ledgerline.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
@@ -30,7 +32,7 @@ def test_filter_finds_all_its_keys():
 def test_exact_groups(spark):
     words = PROSE.split()
     texts = odd_texts() + [random.Random(i % 40).choice(["  ", " ", "\n"]).join(words[i % 17:]) for i in range(200)]
-    rows = exact_duplicates(documents(spark, texts), deliveries=3).collect()
+    rows = exact_duplicates(documents(spark, texts), F.col("doc_id") > 90).collect()
     groups = defaultdict(list)
     for i, t in enumerate(texts):
         groups[re.sub(r"[\x20\x09-\x0D]", "", t or "")].append(i)
