@@ -32,40 +32,44 @@ def _halves(length: Column) -> list[Column]:
             F.xxhash64(F.lit("last"), length, F.right("line", length - half))]
 
 
-def _variants(lines: DataFrame) -> DataFrame:
-    """(key, side, place) for every way to leave one character out of a line.
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Every line cut in blocks of about the square root of its length: (around, side, t, inside, place).
 
-    Lines are cut in blocks of about the square root of their length. What
-    surrounds a block is hashed once, so a variant costs a block's length and not the
-    line's. ``side`` is 0 for variants of lines of one length (a changed
-    character), 1 for whole lines and 2 for variants one character longer lines give.
+    ``around`` hashes all that a block leaves of its line, once for the whole block. ``side`` is 0 for
+    partners of one length (a changed character), 1 for lines that lack a
+    character of their partner, and 2 for those that have one more.
     """
     return (_side(lines, 0, F.col("n")).unionByName(_side(lines, 1, F.col("n")))
             .unionByName(_side(lines.where("n > 1"), 2, F.col("n") - 1)))
 
 
 def _side(lines: DataFrame, side: int, length: Column) -> DataFrame:
-    """Keys of one side, for partners whose shorter line has ``length`` characters."""
+    """Blocks of one side, for partners whose shorter line has ``length`` characters."""
     size = F.ceil(F.sqrt(length)).cast("int")
 
     def cut(t: Column) -> Column:
         after = F.greatest(length - (t + 1) * size, F.lit(0))
-        return F.struct(t.alias("t"), F.xxhash64(F.left("line", t * size), F.right("line", after)).alias("around"),
+        around = F.xxhash64(F.lit(min(side, 1)), length, t, F.left("line", t * size), F.right("line", after))
+        return F.struct(around.alias("around"), t.alias("t"),
                         F.substring("line", t * size + 1, F.col("n") - after - t * size).alias("inside"))
 
     blocks = F.sequence(F.lit(0), (F.ceil(length / size) - 1).cast("int"))
-    block = (lines.select("place", length.alias("length"), F.explode(F.transform(blocks, cut)).alias("b"))
-             .select("place", "length", "b.*"))
-    head = [F.lit(min(side, 1)), F.col("length"), F.col("t"), F.col("around")]
+    return (lines.select("place", F.explode(F.transform(blocks, cut)).alias("b"))
+            .select("b.*", F.lit(side).alias("side"), "place"))
+
+
+def _variants(blocks: DataFrame) -> DataFrame:
+    """(key, side, place) for every way to leave one character out of a block, and for the whole ones of side 1."""
 
     def without(p: Column) -> Column:
         # A changed character stands at one place in both lines; an added one needn't.
-        return F.xxhash64(*head, *([p] if side == 0 else []), F.concat(
+        return F.xxhash64("around", F.when(F.col("side") == 0, p).otherwise(0), F.concat(
             F.left("inside", p - 1), F.substring("inside", p + 1, F.char_length("inside"))))
 
-    whole = F.array(F.xxhash64(*head, "inside"))
-    keys = whole if side == 1 else F.transform(F.sequence(F.lit(1), F.char_length("inside")), without)
-    return block.select(F.explode(keys).alias("key"), F.lit(side).alias("side"), "place")
+    every = F.transform(F.sequence(F.lit(1), F.char_length("inside")), without)
+    whole = F.array(F.xxhash64("around", F.lit(0), "inside"))
+    keys = F.when(F.col("side") == 1, whole).when(F.char_length("inside") > 0, every)
+    return blocks.select(F.explode(keys).alias("key"), "side", "place")
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -96,7 +100,10 @@ def matching_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     places = stored(halves.join(small(shared), "key", "left_semi").select("place").distinct(), "line-candidates")
     lines = stored(_texts(docs, places), "candidate-lines")
 
-    keys = stored(_variants(lines), "line-variants")
+    # Only blocks whose surroundings two lines share can hold the one edit between them.
+    blocks = stored(_blocks(lines).withColumn("line", F.xxhash64("place")), "line-blocks")
+    alike = (blocks.groupBy("around").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("around"))
+    keys = stored(_variants(blocks.join(small(stored(alike, "shared-surroundings")), "around")), "line-variants")
     first = lambda *sides: F.min(F.when(F.col("side").isin(*sides), F.col("place")))
     leads = keys.groupBy("key").agg(first(0).alias("s0"), first(1).alias("s1"), first(2).alias("s2"), F.max("place").alias("last"))
     leads = stored(leads.where("s0 < last or (s1 is not null and s2 is not null)").drop("last"), "first-of-variant")
