@@ -18,6 +18,8 @@ STRING_FIELDS = ("client", "purchase_date", "product")
 
 SALE_SCHEMA_DDL = "client STRING NOT NULL, purchase_date STRING NOT NULL, product STRING NOT NULL, price INT NOT NULL"
 
+END_MARK = "end of the sales text"
+
 # Avro schema of a staged record: a record named Sale with four required fields.
 SALE_AVRO_SCHEMA = """{
   "type": "record",
@@ -32,9 +34,15 @@ SALE_AVRO_SCHEMA = """{
 
 
 def json_array(text: Column | str) -> Column:
-    """ARRAY<VARIANT> of the elements when ``text`` is a JSON array, else NULL."""
+    """ARRAY<VARIANT> of the elements when ``text`` is one whole JSON array, else NULL.
+
+    The parser stops at the end of the first value. Wrapped in an array with an end mark,
+    a text counts only if the mark follows it directly.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == END_MARK
+    return F.when(marked, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
 
 
 def element_count(text: Column | str) -> Column:

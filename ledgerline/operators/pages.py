@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_records import element_count, is_valid_sale, json_array, json_text
+from ledgerline.functions.json_records import element_count, is_object, is_valid_sale, json_array, json_text
 from ledgerline.functions.paths import check_range, in_range
 
 DAY_KEY = ["feed", "ds"]
@@ -95,16 +95,17 @@ def outcomes(days: DataFrame) -> DataFrame:
 def read_pages(pages: DataFrame, scan: DataFrame) -> DataFrame:
     """The distinct page rows (with bodies) that a fetch of each ok day reads.
 
-    Copies are dropped first; the partial aggregation keeps one copy per map
-    task, so a large group of copies never reaches one reducer.  The join to
-    the day decisions is left to the planner: adaptive execution broadcasts
-    the decisions when they are small and splits a skewed day otherwise.
+    Pages of other days go first. Only pages that occur more than once, known from
+    their keys alone, are de-duplicated; the bodies of all others are neither
+    shuffled nor sorted for it. Joins are left to the planner: adaptive
+    execution broadcasts the small sides and splits a skewed day otherwise.
     """
     ok_days = scan.where(F.col("outcome") == "ok").select(*DAY_KEY, "stop_page")
-    distinct_pages = pages.select(*PAGE_KEY, "body").dropDuplicates(PAGE_KEY)
-    return (distinct_pages.join(ok_days, DAY_KEY)
-            .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
-            .select(*PAGE_KEY, "body"))
+    read = (pages.select(*PAGE_KEY, "body").join(ok_days, DAY_KEY)
+            .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))).select(*PAGE_KEY, "body"))
+    repeated = pages.groupBy(*PAGE_KEY).count().where("count > 1").select(*PAGE_KEY)
+    return (read.join(repeated, PAGE_KEY, "left_anti")
+            .unionByName(read.join(repeated, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)))
 
 
 def page_decode(pages: DataFrame, start: str | dt.date | None = None,
@@ -139,8 +140,10 @@ def csv_columns(pages: DataFrame, start: str | dt.date | None = None,
     """
     p = pages_in_range(pages, start, end)
     read = read_pages(p, page_scan(p))
-    raw = read.select("feed", "ds", "page",
-                      F.posexplode(F.from_json("body", "array<string>")).alias("pos", "raw"))
+    # A string that looks like an object has no keys: types are read from the VARIANT beside the text.
+    both = F.arrays_zip(F.from_json("body", "array<string>").alias("raw"), json_array("body").alias("value"))
+    raw = (read.select("feed", "ds", "page", F.posexplode(both).alias("pos", "both"))
+           .where(is_object(F.col("both.value"))).select("feed", "ds", "page", "pos", "both.raw"))
     keys = raw.select("feed", "ds", "page", "pos",
                       F.posexplode(F.json_object_keys("raw")).alias("key_pos", "column_name"))
     first = F.min(F.struct("ds", "feed", "page", "pos", "key_pos"))

@@ -23,6 +23,8 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                # Daily loads write many small day folders; keep them spread over tasks.
                .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
+               # A sales record may repeat a key; its last value counts.
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
     if master:

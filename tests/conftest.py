@@ -17,6 +17,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
                .getOrCreate())
     # Local tests run without a shared checkpoint folder; use a fresh one.
     if not session.sparkContext.getCheckpointDir():

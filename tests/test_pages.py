@@ -117,3 +117,24 @@ def test_scan_reaches_parquet_filters(spark, sf_small):
     pages = spark.read.parquet(f"{sf_small}/sale_pages.parquet")
     plan = pg.page_scan(pages, "2024-01-01", "2024-02-01")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "ds" in plan
+
+
+def test_only_whole_arrays_count(spark):
+    """Made-up bodies: text after the array, repeated keys, and strings that look like objects."""
+    from ledgerline.functions.json_records import element_count
+    bodies = ["[1,2] xyz", "[1,2]", " [] ", '[{"a":1,"a":2}]', "", "[1],[2]", "[1", '{"a":1}', "[1],0] x", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = {r.i: r.n for r in rows.select("i", element_count("body").alias("n")).collect()}
+    assert got == {0: None, 1: 2, 2: 0, 3: 1, 4: None, 5: None, 6: None, 7: None, 8: None, 9: None}
+
+
+def test_keys_come_from_objects_only(spark):
+    import datetime as dt
+
+    from ledgerline.operators.pages import csv_columns
+    day = dt.date(2024, 1, 1)
+    body = '[{"b":1,"a":2},"{\\"c\\":1}",{"a":3}]'
+    pages = spark.createDataFrame([("s", day, 1, 200, body), ("s", day, 1, 200, body), ("s", day, 2, 404, "")],
+                                  "feed string, ds date, page int, status int, body string")
+    got = [tuple(r) for r in csv_columns(pages).orderBy("ordinal").collect()]
+    assert got == [("b", 1, 1), ("a", 2, 2)]
