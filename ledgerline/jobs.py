@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import landing as ld
 from ledgerline.operators import pages as pg
+from ledgerline.operators import rental_checks as rc
 from ledgerline.operators import rentals as rt
 from ledgerline.plans import csv_publish as cp
 from ledgerline.plans import landing_stage as ls
@@ -75,6 +76,19 @@ def category_actor_leaders(spark: SparkSession, tables_dir: str, k: int = 3) ->
         *_t(spark, tables_dir, "film", "film_category", "category", "film_actor", "actor"), k=k)
 
 
+def film_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.film_peak_demand(*_t(spark, tables_dir, "film", "inventory", "rental"))
+
+
+def rental_link_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = {name for table, _, target, _ in rc.LINKS for name in (table, target)}
+    return rc.broken_links({name: read_table(spark, tables_dir, name) for name in names})
+
+
+def rental_payment_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.rental_payment_match(*_t(spark, tables_dir, "rental", "payment"))
+
+
 # ---------------------------------------------------------------- API pages
 
 def sales_page_scan(spark: SparkSession, tables_dir: str, start: str | None = None,
