@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.json_records import (
-    is_valid_sale, json_array, json_text, record_faults, sale_columns)
+    json_array, json_text, record_faults, sale_columns)
 from ledgerline.functions.paths import staged_name
 
 
@@ -31,7 +31,7 @@ def selected_files(files: DataFrame, folders: DataFrame | None = None) -> DataFr
     parts = F.split(F.col("path"), "/")
     named = files.select(
         F.array_join(F.slice(parts, 1, 4), "/").alias("folder"),
-        F.element_at(parts, 5).alias("file_name"),
+        F.try_element_at(parts, F.lit(5)).alias("file_name"),
         F.size(parts).alias("depth"), "modified_at", "content")
     chosen = named.where((F.col("depth") == 5) & F.col("file_name").endswith(".json")).drop("depth")
     if folders is not None:
@@ -98,11 +98,6 @@ def typed_records(files: DataFrame, folders: DataFrame | None = None) -> DataFra
         "file_name", F.col("pos").cast("int"), *sale_columns(F.col("value")))
 
 
-def valid_elements(elements: DataFrame) -> DataFrame:
-    """Element rows with an ``ok`` flag telling whether each is a valid sale."""
-    return elements.withColumn("ok", is_valid_sale(F.col("value"), F.col("content"), F.col("pos")))
-
-
 # File selection stated in SQL over the file table.
 SELECTED_FILES_SQL = """
 WITH f AS (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
@@ -18,27 +19,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def files_under(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the data files directly in ``folder`` (names starting with '_' or '.' skipped)."""
-    fs, p = _fs_path(spark, folder)
+def day_folders(spark: SparkSession, root: str, start: dt.date | None, end: dt.date | None) -> list[str]:
+    """The ``ds=<yyyy-mm-dd>`` folders directly in ``root`` for days in ``[start, end)``.
+
+    A reader given only these lists no other day's folders. Without a bound on the range
+    the answer is ``root`` itself, and an empty list if there is nothing to read.
+    """
+    fs, p = _fs_path(spark, root)
     if not fs.exists(p):
         return []
-    return [s.getPath().toString() for s in fs.listStatus(p)
-            if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
-
-
-def replace_file(spark: SparkSession, source: str, target: str) -> None:
-    """Move ``source`` to ``target``, replacing a file already there; parent folders are created."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs, dst = _fs_path(spark, target)
-    fs.mkdirs(dst.getParent())
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    gateway = spark.sparkContext._gateway
-    opts = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = overwrite
-    fc.rename(jvm.org.apache.hadoop.fs.Path(source), dst, opts)
+    if start is None and end is None:
+        return [root]
+    first, last = str(start or ""), str(end or "9999-99-99")
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return [f"{root.rstrip('/')}/{n}" for n in names if n.startswith("ds=") and first <= n[3:] < last]
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
@@ -99,7 +93,7 @@ def data_files(spark: SparkSession, root: str) -> list[str]:
 
 
 def partition_files(spark: SparkSession, root: str, schema: str) -> list:
-    """(path, <partition columns>) of every data file of a partitioned output, listed by Spark.
+    """(path, <partition columns>) of the one data file of each partition of an output, listed by Spark.
 
     ``schema`` names the partition columns, e.g. ``"feed string, ds date"``.
     The ``binaryFile`` reader lists the folders in parallel and, with only
@@ -108,4 +102,7 @@ def partition_files(spark: SparkSession, root: str, schema: str) -> list:
     df = (spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, "
                                                   "content binary, " + schema).load(root))
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return df.select("path", *cols).collect()
+    files = df.select("path", *cols).collect()
+    if len({f[1:] for f in files}) < len(files):
+        raise ValueError(f"a partition under {root} has more than one file")
+    return files

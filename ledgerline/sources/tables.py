@@ -12,7 +12,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     callers only select and filter declaratively.
     """
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, tables_dir, name) for name in names}

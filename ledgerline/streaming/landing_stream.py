@@ -34,7 +34,7 @@ def state_paths(state_root: str) -> tuple[str, str]:
 
 
 def _day(path: F.Column) -> F.Column:
-    return F.element_at(F.split(path, "/"), 4)
+    return F.try_element_at(F.split(path, "/"), F.lit(4))
 
 
 def process_batch(batch: DataFrame, batch_id: int, stage_root: str, state_root: str) -> None:
