@@ -91,43 +91,49 @@ def rental_payment_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- API pages
 
+def _sales(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of JSON sales texts. The session is set to accept repeated keys, whose last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return read_table(spark, tables_dir, name)
+
+
 def sales_page_scan(spark: SparkSession, tables_dir: str, start: str | None = None,
                     end: str | None = None) -> DataFrame:
-    return pg.page_scan(read_table(spark, tables_dir, "sale_pages"), start, end)
+    return pg.page_scan(_sales(spark, tables_dir, "sale_pages"), start, end)
 
 
 def sales_page_decode(spark: SparkSession, tables_dir: str, start: str | None = None,
                       end: str | None = None) -> DataFrame:
-    return pg.page_decode(read_table(spark, tables_dir, "sale_pages"), start, end)
+    return pg.page_decode(_sales(spark, tables_dir, "sale_pages"), start, end)
 
 
 def sales_csv_columns(spark: SparkSession, tables_dir: str, start: str | None = None,
                       end: str | None = None) -> DataFrame:
-    return pg.csv_columns(read_table(spark, tables_dir, "sale_pages"), start, end)
+    return pg.csv_columns(_sales(spark, tables_dir, "sale_pages"), start, end)
 
 
 # ---------------------------------------------------------------- landing folders
 
 def sales_json_folder_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ld.json_folder_scan(read_table(spark, tables_dir, "landing_files"))
+    return ld.json_folder_scan(_sales(spark, tables_dir, "landing_files"))
 
 
 def sales_converted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ld.converted_files(read_table(spark, tables_dir, "landing_files"))
+    return ld.converted_files(_sales(spark, tables_dir, "landing_files"))
 
 
 def sales_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ld.schema_faults(read_table(spark, tables_dir, "landing_files"))
+    return ld.schema_faults(_sales(spark, tables_dir, "landing_files"))
 
 
 def sales_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ld.typed_records(read_table(spark, tables_dir, "landing_files"))
+    return ld.typed_records(_sales(spark, tables_dir, "landing_files"))
 
 
 def sales_stage_avro(spark: SparkSession, tables_dir: str, folders: list[str] | None = None,
                      stage_root: str | None = None) -> DataFrame:
     """Stage the landing folders (default all) as Avro, one file per JSON file; per-file report."""
-    files = read_table(spark, tables_dir, "landing_files")
+    files = _sales(spark, tables_dir, "landing_files")
     return ls.stage_avro(files, _root(spark, stage_root, "stage"), folders)
 
 
@@ -140,31 +146,37 @@ def _root(spark: SparkSession, root: str | None, job: str) -> str:
 def sales_extract_raw(spark: SparkSession, tables_dir: str, start: str | None = None,
                       end: str | None = None, raw_root: str | None = None) -> DataFrame:
     """Load the page table's days of ``[start, end)`` into a raw zone; per-day report."""
-    pages = read_table(spark, tables_dir, "sale_pages")
+    pages = _sales(spark, tables_dir, "sale_pages")
     return rz.extract_raw(pages, start, end, _root(spark, raw_root, "raw"))
 
 
+def sales_retry_extract(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None,
+                        retries: int = 1, raw_root: str | None = None) -> DataFrame:
+    """Load days of ``[start, end)`` from a log of single requests, repeats included; per-day report."""
+    return rz.extract_requests(_sales(spark, tables_dir, "page_requests"), start, end, _root(spark, raw_root, "raw"), retries)
+
+
 def sales_load_report(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
     """Records held per day of a raw zone; without a zone, one is loaded from all days first."""
     if raw_root is None:
         raw_root = job_folder(spark, "raw")
-        rz.extract_raw(read_table(spark, tables_dir, "sale_pages"), None, None, raw_root)
+        rz.extract_raw(_sales(spark, tables_dir, "sale_pages"), None, None, raw_root)
     return rz.load_report(spark, raw_root)
 
 
 def sales_raw_zone_scan(spark: SparkSession, tables_dir: str, start: str | None = None,
                         end: str | None = None, raw_root: str | None = None) -> DataFrame:
-    """Records of a raw zone for ``[start, end)``; without a zone, one is loaded from all days first."""
+    """Records of a raw zone for ``[start, end)``; without a zone, one is loaded from these days first."""
     if raw_root is None:
         raw_root = job_folder(spark, "raw")
-        rz.extract_raw(read_table(spark, tables_dir, "sale_pages"), None, None, raw_root)
+        rz.extract_raw(_sales(spark, tables_dir, "sale_pages"), start, end, raw_root)
     return rz.raw_zone_scan(spark, raw_root, start, end)
 
 
 def sales_catch_up(spark: SparkSession, tables_dir: str, start: str | None, end: str | None,
                    raw_root: str) -> DataFrame:
     """Days of ``[start, end)`` not yet held by the raw zone at ``raw_root``."""
-    pages = read_table(spark, tables_dir, "sale_pages")
+    pages = _sales(spark, tables_dir, "sale_pages")
     return rz.catch_up(pages, start, end, rz.load_report(spark, raw_root))
 
 
@@ -174,34 +186,40 @@ def sales_backfill_staging(spark: SparkSession, tables_dir: str, start: str | No
                            end: str | None = None, root: str | None = None,
                            batch_days: int | None = None) -> DataFrame:
     """Extract and stage every shop-day of ``[start, end)``; per-day outcome report."""
-    pages = read_table(spark, tables_dir, "sale_pages")
+    pages = _sales(spark, tables_dir, "sale_pages")
     return st.backfill_staging(pages, start, end, _root(spark, root, "backfill"), batch_days)
 
 
 def sales_backfill_resume(spark: SparkSession, tables_dir: str, start: str | None, end: str | None,
                           root: str) -> DataFrame:
     """Finish a stopped backfill under ``root``; the report of the whole range."""
-    pages = read_table(spark, tables_dir, "sale_pages")
+    pages = _sales(spark, tables_dir, "sale_pages")
     return st.resume_backfill(pages, start, end, root)
 
 
-def _staged_root(spark: SparkSession, tables_dir: str, root: str | None) -> str:
+def sales_backfill_catch_up(spark: SparkSession, tables_dir: str, start: str | None, end: str | None,
+                            root: str) -> DataFrame:
+    """Backfill the shop-days of ``[start, end)`` that the report under ``root`` doesn't call 'ok'; their report."""
+    return st.catch_up_staging(_sales(spark, tables_dir, "sale_pages"), start, end, root)
+
+
+def _staged_root(spark: SparkSession, tables_dir: str, root: str | None, start: str | None, end: str | None) -> str:
     if root is None:
         root = job_folder(spark, "backfill")
-        st.backfill_staging(read_table(spark, tables_dir, "sale_pages"), None, None, root)
+        st.backfill_staging(_sales(spark, tables_dir, "sale_pages"), start, end, root)
     return root
 
 
 def sales_staged_scan(spark: SparkSession, tables_dir: str, start: str | None = None,
                       end: str | None = None, root: str | None = None) -> DataFrame:
-    """Staged records of ``[start, end)``; without a root, all days are backfilled first."""
-    return st.staged_scan(spark, _staged_root(spark, tables_dir, root), start, end)
+    """Staged records of ``[start, end)``; without a root, these days are backfilled first."""
+    return st.staged_scan(spark, _staged_root(spark, tables_dir, root, start, end), start, end)
 
 
 def sales_daily_totals(spark: SparkSession, tables_dir: str, start: str | None = None,
                        end: str | None = None, root: str | None = None) -> DataFrame:
-    """Record count and price total per staged day; without a root, all days are backfilled first."""
-    return st.daily_totals(spark, _staged_root(spark, tables_dir, root), start, end)
+    """Record count and price total per staged day; without a root, these days are backfilled first."""
+    return st.daily_totals(spark, _staged_root(spark, tables_dir, root, start, end), start, end)
 
 
 # ---------------------------------------------------------------- CSV export and publish
@@ -209,7 +227,7 @@ def sales_daily_totals(spark: SparkSession, tables_dir: str, start: str | None =
 def sales_csv_export(spark: SparkSession, tables_dir: str, start: str | None = None,
                      end: str | None = None, out_root: str | None = None) -> DataFrame:
     """One CSV per loadable day of ``[start, end)``; the cells as read back from the files."""
-    pages = read_table(spark, tables_dir, "sale_pages")
+    pages = _sales(spark, tables_dir, "sale_pages")
     return cp.csv_export(pages, start, end, _root(spark, out_root, "csv"))
 
 
@@ -217,10 +235,17 @@ def sales_publish_csv(spark: SparkSession, tables_dir: str, start: str | None =
                       end: str | None = None, target_root: str | None = None,
                       layout: str = cp.DEFAULT_LAYOUT) -> DataFrame:
     """Publish each loadable day of ``[start, end)`` as ``<feed>/<layout>/sales_<ds>.csv``."""
-    pages = read_table(spark, tables_dir, "sale_pages")
+    pages = _sales(spark, tables_dir, "sale_pages")
     return cp.publish_csv(pages, start, end, _root(spark, target_root, "published"), layout)
 
 
+def sales_published_scan(spark: SparkSession, tables_dir: str, start: str | None, end: str | None,
+                         target_root: str) -> DataFrame:
+    """Typed sales rows of the files published for ``[start, end)`` with the column list of all days."""
+    columns = cp.column_list(_sales(spark, tables_dir, "sale_pages"))
+    return cp.published_sales(cp.published_rows(spark, target_root, columns, start, end), columns)
+
+
 # ---------------------------------------------------------------- live API
 
 def sales_api_extract(spark: SparkSession, url: str, feeds: list[str], start: str, end: str,

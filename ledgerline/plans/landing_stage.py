@@ -8,21 +8,24 @@ that file's records; a ``[]`` file gives an Avro file with no records.  A
 folder with a fault writes nothing and keeps what it had; folders not
 requested are never touched.
 
-All records are written by one Spark job into a new folder under the
-checkpoint folder, one partition per source file, then each file is moved
+All records are written by one Spark job into a new hidden folder under the
+staging root, one partition per source file, then each file is moved
 onto its staged name, replacing the old one.  Staged files whose source file
 has gone from the landing folder are left in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_records import SALE_AVRO_SCHEMA, STRING_FIELDS
+from ledgerline.functions.json_records import SALE_AVRO_SCHEMA, STRING_FIELDS, element_count, sale_columns
 from ledgerline.operators import landing as ld
+from ledgerline.operators.pages import invalid_count
 from ledgerline.plans.staging import AVRO_FORMAT
-from ledgerline.session import checkpoint_root, job_folder
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import copy_file, data_files, partition_files, remove_own_folder, replace_files
 
 REPORT_COLUMNS = ["folder", "file_name", "staged_name", "records", "outcome"]
@@ -37,16 +40,18 @@ def folder_frame(spark: SparkSession, folders: list[str] | DataFrame | None) ->
 
 
 def stage_report(files: DataFrame, folders: DataFrame | None = None) -> DataFrame:
-    """(folder, file_name, staged_name, records, outcome) for every selected file of the folders."""
-    selected = ld.selected_files(files, folders).select("folder", "file_name", "staged_name")
-    outcome = ld.folder_outcomes(files, folders)
-    counts = (ld.typed_records(files, folders).groupBy("folder", "file_name")
-              .agg(F.count("*").alias("n")))
-    ok = F.col("faults") == 0
-    return (selected.join(outcome, "folder").join(counts, ["folder", "file_name"], "left")
-            .select("folder", "file_name", "staged_name",
-                    F.when(ok, F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("records"),
-                    F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("outcome")))
+    """(folder, file_name, staged_name, records, outcome) for every selected file of the folders.
+
+    Every file is parsed once, where it is read, to a count of records and of invalid ones;
+    only these counts are brought together by folder.
+    """
+    counts = ld.selected_files(files, folders).select(
+        "folder", "file_name", "staged_name", element_count("content").alias("n"), invalid_count("content").alias("invalid"))
+    passes = F.coalesce(F.col("n").isNotNull() & (F.col("invalid") == 0), F.lit(False))
+    ok = F.min(passes).over(Window.partitionBy("folder"))
+    return (counts.withColumn("ok", ok)
+            .select("folder", "file_name", "staged_name", F.when(F.col("ok"), F.col("n")).cast("bigint").alias("records"),
+                    F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("failed")).alias("outcome")))
 
 
 def stage_avro(files: DataFrame, stage_root: str, folders: list[str] | DataFrame | None = None,
@@ -63,12 +68,13 @@ def stage_avro(files: DataFrame, stage_root: str, folders: list[str] | DataFrame
     todo = staged.collect()
     if not todo:
         return report.select(*REPORT_COLUMNS)
-    scratch = job_folder(spark, "stage")
-    rows = (ld.typed_records(files, folders)
+    base = stage_root.rstrip("/")
+    scratch = f"{base}/_staging-{uuid.uuid4().hex}"
+    rows = (ld.file_elements(files, folders)
             .join(staged.select("folder", "file_name"), ["folder", "file_name"], "left_semi")
-            .select(file_id.alias("file_id"), *STRING_FIELDS, "price"))
+            .select(file_id.alias("file_id"), *sale_columns(F.col("value"))))
     (rows.repartition("file_id").write.format(AVRO_FORMAT).mode("overwrite")
-     .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", codec)
+     .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", codec).option("maxRecordsPerFile", "0")
      .partitionBy("file_id").save(f"{scratch}/files"))
     written = {r.file_id: r.path for r in partition_files(spark, f"{scratch}/files", "file_id string")}
     empty = None
@@ -76,7 +82,6 @@ def stage_avro(files: DataFrame, stage_root: str, folders: list[str] | DataFrame
         (spark.createDataFrame([], SALE_SCHEMA).coalesce(1).write.format(AVRO_FORMAT)
          .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", codec).save(f"{scratch}/empty"))
         empty = data_files(spark, f"{scratch}/empty")[0]
-    base = stage_root.rstrip("/")
     moves, copies = [], []
     for r in todo:
         target = f"{base}/{r['folder']}/{r['staged_name']}"
