@@ -10,8 +10,9 @@ requested are never touched.
 
 All records are written by one Spark job into a new hidden folder under the
 staging root, one partition per source file, then each file is moved
-onto its staged name, replacing the old one.  Staged files whose source file
-has gone from the landing folder are left in place.
+onto its staged name, replacing the old one.  A :class:`FolderStage` used for
+several conversions in one run also deletes the files it staged whose source
+file has gone since; files that another run staged are left in place.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from ledgerline.operators import landing as ld
 from ledgerline.operators.pages import invalid_count
 from ledgerline.plans.staging import AVRO_FORMAT
 from ledgerline.session import checkpoint_root
-from ledgerline.sources.files import copy_file, data_files, partition_files, remove_own_folder, replace_files
+from ledgerline.sources.files import (
+    copy_file, data_files, partition_files, path_exists, remove_own_files, remove_own_folder, replace_files)
 
 REPORT_COLUMNS = ["folder", "file_name", "staged_name", "records", "outcome"]
 SALE_SCHEMA = "client string, purchase_date string, product string, price int"
@@ -54,46 +56,92 @@ def stage_report(files: DataFrame, folders: DataFrame | None = None) -> DataFram
                     F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("failed")).alias("outcome")))
 
 
+class FolderStage:
+    """A staging root that one run converts landing folders into, once or repeatedly.
+
+    It remembers the files it staged.  When a requested folder no longer has the source
+    of one of them and holds no fault, the staged file is deleted; a folder left without
+    selected files therefore ends up empty.
+    """
+
+    def __init__(self, stage_root: str, codec: str = "snappy"):
+        self.root = stage_root.rstrip("/")
+        self.codec = codec
+        self._made: set[tuple[str, str]] = set()
+
+    def stage(self, files: DataFrame, folders: list[str] | DataFrame | None = None) -> DataFrame:
+        """Stage the requested folders' JSON files as Avro; one report row per selected file."""
+        spark = files.sparkSession
+        checkpoint_root(spark)
+        folders = folder_frame(spark, folders)
+        report = stage_report(files, folders).checkpoint(eager=True)
+        file_id = F.xxhash64("folder", "file_name").cast("string")
+        staged = report.where(F.col("outcome") == "ok").select("folder", "file_name", "staged_name", "records",
+                                                               file_id.alias("file_id"))
+        # One short row per file to move: the list of names, not the data.
+        todo = staged.collect()
+        if todo:
+            rows = (ld.file_elements(files, folders)
+                    .join(staged.select("folder", "file_name"), ["folder", "file_name"], "left_semi")
+                    .select(file_id.alias("file_id"), *sale_columns(F.col("value"))))
+            self._write(spark, rows, todo)
+        self._remove_gone(report, folders, {(r["folder"], r["staged_name"]) for r in todo})
+        return report.select(*REPORT_COLUMNS)
+
+    def _write(self, spark: SparkSession, rows: DataFrame, todo: list) -> None:
+        scratch = f"{self.root}/_staging-{uuid.uuid4().hex}"
+        written = {}
+        if any(r["records"] > 0 for r in todo):
+            (rows.repartition("file_id").write.format(AVRO_FORMAT).mode("overwrite")
+             .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", self.codec).option("maxRecordsPerFile", "0")
+             .partitionBy("file_id").save(f"{scratch}/files"))
+            written = {r.file_id: r.path for r in partition_files(spark, f"{scratch}/files", "file_id string")}
+        empty = None
+        if any(r["records"] == 0 for r in todo):
+            (spark.createDataFrame([], SALE_SCHEMA).coalesce(1).write.format(AVRO_FORMAT)
+             .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", self.codec).save(f"{scratch}/empty"))
+            empty = data_files(spark, f"{scratch}/empty")[0]
+        moves, copies = [], []
+        for r in todo:
+            target = f"{self.root}/{r['folder']}/{r['staged_name']}"
+            if r["file_id"] in written:
+                moves.append((written[r["file_id"]], target))
+            else:
+                copies.append(target)
+        replace_files(spark, moves)
+        for target in copies:
+            copy_file(spark, empty, target)
+        remove_own_folder(spark, scratch)
+
+    def _remove_gone(self, report: DataFrame, folders: DataFrame | None, current: set[tuple[str, str]]) -> None:
+        gone = self._made - current
+        if gone:
+            kept = {r.folder for r in report.where(F.col("outcome") == "failed").select("folder").distinct().collect()}
+            asked = None if folders is None else {r.folder for r in folders.select("folder").distinct().collect()}
+            gone = {(f, n) for f, n in gone if f not in kept and (asked is None or f in asked)}
+            remove_own_files(report.sparkSession, [f"{self.root}/{f}/{n}" for f, n in sorted(gone)])
+        self._made = (self._made - gone) | current
+
+
 def stage_avro(files: DataFrame, stage_root: str, folders: list[str] | DataFrame | None = None,
                codec: str = "snappy") -> DataFrame:
-    """Stage the requested folders' JSON files as Avro; one report row per selected file."""
-    spark = files.sparkSession
-    checkpoint_root(spark)
-    folders = folder_frame(spark, folders)
-    report = stage_report(files, folders).checkpoint(eager=True)
-    file_id = F.xxhash64("folder", "file_name").cast("string")
-    staged = report.where(F.col("outcome") == "ok").select("folder", "file_name", "staged_name", "records",
-                                                           file_id.alias("file_id"))
-    # One short row per file to move: the list of names, not the data.
-    todo = staged.collect()
-    if not todo:
-        return report.select(*REPORT_COLUMNS)
-    base = stage_root.rstrip("/")
-    scratch = f"{base}/_staging-{uuid.uuid4().hex}"
-    rows = (ld.file_elements(files, folders)
-            .join(staged.select("folder", "file_name"), ["folder", "file_name"], "left_semi")
-            .select(file_id.alias("file_id"), *sale_columns(F.col("value"))))
-    (rows.repartition("file_id").write.format(AVRO_FORMAT).mode("overwrite")
-     .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", codec).option("maxRecordsPerFile", "0")
-     .partitionBy("file_id").save(f"{scratch}/files"))
-    written = {r.file_id: r.path for r in partition_files(spark, f"{scratch}/files", "file_id string")}
-    empty = None
-    if any(r["records"] == 0 for r in todo):
-        (spark.createDataFrame([], SALE_SCHEMA).coalesce(1).write.format(AVRO_FORMAT)
-         .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", codec).save(f"{scratch}/empty"))
-        empty = data_files(spark, f"{scratch}/empty")[0]
-    moves, copies = [], []
-    for r in todo:
-        target = f"{base}/{r['folder']}/{r['staged_name']}"
-        if r["file_id"] in written:
-            moves.append((written[r["file_id"]], target))
-        else:
-            copies.append(target)
-    replace_files(spark, moves)
-    for target in copies:
-        copy_file(spark, empty, target)
-    remove_own_folder(spark, scratch)
-    return report.select(*REPORT_COLUMNS)
+    """Stage the requested folders once; see :meth:`FolderStage.stage`."""
+    return FolderStage(stage_root, codec).stage(files, folders)
+
+
+def staged_files(spark: SparkSession, stage_root: str) -> DataFrame:
+    """(folder, staged_name, records) of every Avro file under ``stage_root``, files without records included."""
+    if not path_exists(spark, stage_root):
+        return spark.createDataFrame([], "folder string, staged_name string, records bigint")
+    avro = {"recursiveFileLookup": "true", "pathGlobFilter": "*.avro"}
+    parts = F.split("path", "/")
+    listed = (spark.read.format("binaryFile").options(**avro).load(stage_root)
+              .select(F.array_join(F.slice(parts, -5, 4), "/").alias("folder"),
+                      F.element_at(parts, -1).alias("staged_name"), F.col("_metadata.file_path").alias("file")))
+    counts = (spark.read.format(AVRO_FORMAT).schema(SALE_SCHEMA).options(**avro).load(stage_root)
+              .groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("records")))
+    return (listed.join(counts, "file", "left")
+            .select("folder", "staged_name", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
 
 
 def read_staged_folders(spark: SparkSession, stage_root: str) -> DataFrame:

@@ -41,6 +41,16 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     fs.delete(p, True)
 
 
+def remove_own_files(spark: SparkSession, files: list[str], threads: int = 16) -> None:
+    """Delete single files that the calling job wrote in the same run."""
+    if not files:
+        return
+    fs, _ = _fs_path(spark, files[0])
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(lambda f: fs.delete(hpath(f), False), files))
+
+
 def replace_files(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
     """Move many ``(source, target)`` files, replacing targets, with parallel file-system calls.
 

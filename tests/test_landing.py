@@ -96,6 +96,37 @@ def test_stage_avro(spark, out_dir):
     assert ls.read_staged_folders(spark, root).where(F.col("path").contains("o1/2024-03-01/")).count() == 3
 
 
+def test_restage_removes_files_of_gone_sources(spark, out_dir):
+    root = f"{out_dir}/stage"
+    late_fault = [(f"{B[:-1]}5/sales_2024-03-05.json", _t(5, 1), json.dumps([rec()])),
+                  (f"{B[:-1]}5/sales_2024-03-05_late.json", _t(5, 2), "[7]"),
+                  (f"{B[:-1]}6/sales_2024-03-06_late.json", _t(6, 2), json.dumps([rec()]))]
+    files = odd_files(spark, extra=late_fault)
+    # A file of another run, made up here: it has no source and stays.
+    os.makedirs(f"{root}/{A}")
+    ls.stage_avro(files.where(F.col("path").endswith("returns_2024-03-01.json")), f"{out_dir}/other")
+    other = f"{root}/{A}/other_run.avro"
+    with open(f"{out_dir}/other/{A}/returns_2024-03-01.avro", "rb") as src, open(other, "wb") as dst:
+        dst.write(src.read())
+
+    def held():
+        return {(r.folder, r.staged_name): r.records for r in ls.staged_files(spark, root).collect()}
+
+    stage = ls.FolderStage(root)
+    stage.stage(files)
+    first = {(A, "sales_2024-03-01.avro"): 2, (A, "returns_2024-03-01.avro"): 0, (A, "other_run.avro"): 0}
+    gone = {(A, "sales_2024-03-01_late.avro"): 1, (f"{B[:-1]}6", "sales_2024-03-06_late.avro"): 1}
+    assert held() == first | gone
+    remaining = files.where(~F.col("path").endswith("_late.json"))
+    stage.stage(remaining, folders=[C])
+    assert held() == first | gone
+    stage.stage(remaining)
+    assert held() == first | {(f"{B[:-1]}5", "sales_2024-03-05.avro"): 1}
+    # With no source left at all, only the other run's file remains.
+    stage.stage(files.limit(0))
+    assert held() == {(A, "other_run.avro"): 0}
+
+
 def test_stage_matches_python_rules(spark, sf_small, out_dir):
     files = spark.read.parquet(f"{sf_small}/landing_files.parquet")
     report = ls.stage_avro(files, f"{out_dir}/stage").collect()
