@@ -1,7 +1,7 @@
 """Removal of repeated and nearly repeated lines across documents.
 
-Two lines match if one edit (a character changed, added or left out) turns one into
-the other. Such lines share a deletion variant: leaving out the edited character
+Equal lines match at any length. Longer lines also match if one edit (a character
+changed, added or left out) turns one into the other. Such lines share a deletion variant: leaving out the edited character
 gives the same string. Variants are emitted as hashed keys and joined on equality.
 Only DataFrame functions are used.
 """
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import small, stored, text_key
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(place, line, n, digest) of every line of at least ``min_chars`` characters."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """(place, line, n, digest) of every line that isn't empty."""
     split = docs.select("doc_id", text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return (split.where(F.char_length("line") >= min_chars)
+    return (split.where(F.col("line") != "")
             .select(F.struct("doc_id", "text_key", "line_no").alias("place"), "line", F.char_length("line").alias("n"),
                     F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("."), "line").alias("h2")))
 
@@ -89,12 +89,13 @@ def matching_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
     A line goes if an earlier line is equal to it or one edit away, whether or not
     that one stays itself. Documents count in order of doc_id, nulls first.
-    Lines under ``min_chars`` characters always stay.
+    Under ``min_chars`` characters only equal lines match, since one edit makes
+    another word or number of a short line. Empty lines always stay.
     """
-    different = stored(_lines(docs, min_chars).groupBy(
+    different = stored(_lines(docs).groupBy(
         "h1", "h2", "n", *[k.alias(f"k{i}") for i, k in enumerate(_halves(F.col("n")) + _halves(F.col("n") - 1))])
         .agg(F.min("place").alias("place"), F.count("*").alias("copies")), "different-lines")
-    halves = different.select("h1", "place", F.explode(F.array("k0", "k1", "k2", "k3")).alias("key"))
+    halves = different.where(F.col("n") >= min_chars).select("h1", "place", F.explode(F.array("k0", "k1", "k2", "k3")).alias("key"))
     shared = stored(halves.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a <> b").select("key"),
                     "shared-halves")
     places = stored(halves.join(small(shared), "key", "left_semi").select("place").distinct(), "line-candidates")
@@ -116,7 +117,7 @@ def matching_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     going = stored(different.join(near, "place", "left").where("copies > 1 or near")
                    .select("h1", "h2", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")),
                    "repeated-lines")
-    return (_lines(docs, min_chars).join(small(going), ["h1", "h2"]).where("near or place <> first").select("place.*"))
+    return (_lines(docs).join(small(going), ["h1", "h2"]).where("near or place <> first").select("place.*"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:

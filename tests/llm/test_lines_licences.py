@@ -30,18 +30,21 @@ def test_lines_against_all_pairs(spark):
     for i, text in enumerate(texts):
         kept, gone = [], 0
         for line in (text or "").split("\n"):
-            if len(line) >= 20:
-                if any(line == s or one_edit(line, s) for s in seen):
-                    gone += 1
-                else:
-                    kept.append(line)
-                seen.append(line)
+            if line and any(line == s or min(len(line), len(s)) >= 20 and one_edit(line, s) for s in seen):
+                gone += 1
             else:
                 kept.append(line)
+            seen.append(line)
         want[i] = (None if text is None else "\n".join(kept), gone)
     assert {r.doc_id: (r.text, r.dropped_lines) for r in drop_repeated_lines(documents(spark, texts)).collect()} == want
 
 
+def test_short_lines_match_exactly(spark):
+    texts = ["Menu\n\nyes\n1", "Menu\n\nyet\n2\n1", "menu\nMenu\nMenu"]
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: (texts[0], 0), 1: ("\nyet\n2", 2), 2: ("menu", 2)}
+
+
 def test_lines_on_odd_rows(spark):
     docs = odd_documents(spark)
     out = drop_repeated_lines(docs)
