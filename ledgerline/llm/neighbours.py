@@ -9,7 +9,7 @@ distance says that it can't come among the nearest.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +35,15 @@ class Index:
 
     def lists(self, turned: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` nearest lists of each rotated vector, nearest first."""
-        far = (self.centres**2).sum(1) - 2 * turned @ self.centres.T
-        return np.argsort(far, axis=1, kind="stable")[:, :count]
+        sizes, found = (self.centres**2).sum(1), []
+        for a in range(0, max(1, len(turned)), 1_024):
+            far = sizes - 2 * turned[a:a + 1_024] @ self.centres.T
+            found.append(far.argmin(1)[:, None] if count == 1 else np.argsort(far, axis=1, kind="stable")[:, :count])
+        return np.concatenate(found)
 
 
-def fit(sample: np.ndarray, length: float, lists: int, k: int, recall: float, seed: int = 42) -> Index:
-    """Index of a sample: k-means centres, and the fewest probes that reach ``recall`` on it.
-
-    In the whole table neighbours are closer than in a sample, so its recall isn't lower.
-    """
+def fit(sample: np.ndarray, length: float, lists: int, seed: int = 42) -> Index:
+    """Index with the k-means centres of a sample; it probes one list."""
     rng = np.random.default_rng(seed)
     rotation = np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))[0]
     index = Index(rotation, length, np.zeros((1, len(rotation))), 1)
@@ -54,13 +54,39 @@ def fit(sample: np.ndarray, length: float, lists: int, k: int, recall: float, se
         sums, sizes = np.zeros_like(centres), np.bincount(home, minlength=len(centres))
         np.add.at(sums, home, x)
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
-    index = Index(rotation, length, centres, 1)
-    home = index.lists(x, 1)[:, 0]
-    asked = rng.choice(len(x), min(300, len(x)), replace=False)
-    near = np.argsort(-(sample[asked] @ sample.T), axis=1)[:, :k + 1]
-    order = np.argsort(index.lists(index.turn(sample[asked], query=True), len(centres)), axis=1)
-    needed = np.sort(np.take_along_axis(order, home[near], 1).ravel())
-    return Index(rotation, length, centres, int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1)
+    return Index(rotation, length, centres, 1)
+
+
+def probes_needed(index: Index, placed: DataFrame, asked: np.ndarray, sample: np.ndarray, k: int, recall: float) -> int:
+    """Fewest lists to probe that hold ``recall`` of the ``k`` nearest of the vectors ``asked``.
+
+    Their neighbours are the exact ones among all ``placed`` vectors (embedding, list). The
+    ``sample`` of these gives each asked vector a score that its nearest reach, so few others are compared.
+    """
+    least = np.full(len(asked), -np.inf)
+    if len(sample) > k:
+        least = np.array([np.partition(sample @ q, -k - 1)[-k - 1] for q in asked])
+        least -= 1e-9 * (1 + np.abs(least))
+
+    def near(batches):
+        for batch in batches:
+            if len(batch):
+                x = _matrix(pa.chunked_array([batch.column("embedding")]))
+                score = asked @ x.T
+                who, what = np.nonzero(score >= least[:, None])
+                other = (asked[who] != x[what]).any(1)
+                who, what = who[other], what[other]
+                yield pa.RecordBatch.from_arrays([pa.array(who, pa.int32()), batch.column("list").take(pa.array(what)),
+                                                  pa.array(score[who, what])], ["asked", "list", "score"])
+
+    rank = Window.partitionBy("asked").orderBy(F.desc("score"), "list")
+    best = (placed.select("embedding", "list").mapInArrow(near, "asked int, list int, score double")
+            .withColumn("n", F.row_number().over(rank)).where(F.col("n") <= k).select("asked", "list").toArrow())
+    if not len(best):
+        return len(index.centres)
+    order = np.argsort(index.lists(index.turn(asked, query=True), len(index.centres)), axis=1)
+    needed = np.sort(order[best["asked"].to_numpy(), best["list"].to_numpy()])
+    return int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1
 
 
 def scan(x: np.ndarray, q: np.ndarray, bound: np.ndarray, k: int, block: int = 16, doubt: float = 2.1,
@@ -107,15 +133,18 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97, sample_rows: int = 10_000,
-            list_rows: int = 1_000, most_lists: int = 4_096, chunk_rows: int = 8_192) -> DataFrame:
+            list_rows: int = 1_000, most_lists: int = 4_096, chunk_rows: int = 8_192, list_sample: int = 40,
+            trial_queries: int = 300) -> DataFrame:
     """The ``k`` nearest found for each row of ``vectors`` for which ``is_query`` holds.
 
     Returns (query_id, rank from 1, vec_id, score), nearest first, ties to the
     smaller vec_id; a query isn't its own neighbour. ``score`` is the inner product in double
     precision. Rows with a null id or an unusable vector (null, zero, not finite, of
     another length) take no part. Equal vectors are indexed and searched once, so a
-    vector with many copies costs no more than one. The index is fitted on at most
-    ``sample_rows`` vectors and holds all; lists are cut in chunks of about ``chunk_rows``.
+    vector with many copies costs no more than one. The index holds all vectors. Its centres
+    are fitted on about ``sample_rows`` of them, or ``list_sample`` per list if that is more. So many
+    lists are probed that they hold ``recall`` of the exact neighbours of ``trial_queries``
+    queries, which the centres aren't fitted on. Lists are cut in chunks of about ``chunk_rows``.
     """
     spark = vectors.sparkSession
     rows = stored(usable(vectors), "usable-vectors")
@@ -128,8 +157,18 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97, sam
     result = "query_id long, rank int, vec_id long, score double"
     if count < 2 and rows.count() < 2:
         return spark.createDataFrame([], result)
-    sample = different.orderBy(F.xxhash64("lead")).limit(sample_rows).select("embedding").toPandas()
-    index = fit(np.stack(sample["embedding"]), length, min(most_lists, max(16, count // list_rows)), k, recall)
+    lists = min(most_lists, max(16, count // list_rows))
+    share = min(1.0, max(sample_rows, list_sample * lists) / count)
+    sample = _matrix(different.where(F.pmod(F.xxhash64("lead"), F.lit(1 << 30)) < int(share * (1 << 30)))
+                     .select("lead", "embedding").toArrow().sort_by("lead")["embedding"])
+    queries = stored(rows.where(is_query).groupBy("embedding").agg(F.min("vec_id").alias("query")), "query-vectors")
+    trial = queries.orderBy(F.xxhash64("query"), "query").limit(trial_queries).select("embedding").toArrow()["embedding"]
+    if not len(trial):
+        return spark.createDataFrame([], result)
+    trial = _matrix(trial)
+    kept_out = {v.tobytes() for v in trial}
+    others = np.array([v.tobytes() not in kept_out for v in sample])
+    index = fit(sample[others] if others.any() else sample, length, lists)
     chunks = max(1, count // (len(index.centres) * chunk_rows // 4))
 
     def place(batches):
@@ -148,8 +187,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97, sam
 
     placed = stored(different.select("lead", "embedding").mapInArrow(place, "lead long, embedding array<double>, list int")
                     .withColumn("chunk", F.pmod(F.xxhash64("lead"), F.lit(chunks)).cast("int")), "placed-vectors")
-    asked = stored(rows.where(is_query).groupBy("embedding").agg(F.min("vec_id").alias("query"))
-                   .mapInArrow(probe, "embedding array<double>, query long, lists array<int>"), "queries")
+    index = replace(index, probes=probes_needed(index, placed, trial, sample, k, recall))
+    asked = stored(queries.mapInArrow(probe, "embedding array<double>, query long, lists array<int>"), "queries")
 
     def search(queries: pa.Table, held: pa.Table) -> pa.Table:
         names = ["query", "lead", "score"]

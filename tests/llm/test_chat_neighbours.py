@@ -67,6 +67,18 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.95 * 20 * len(found)
 
 
+def test_recall_with_many_lists(spark):
+    """Loose vectors in so many lists that ``sample_rows`` alone gives each list one."""
+    x = np.random.default_rng(2).normal(size=(3000, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("vec_id") % 20 == 0, list_rows=10, sample_rows=300).collect()
+    score = x[::20] @ x.T
+    score[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    least = np.sort(score, axis=1)[:, -20]
+    assert sum(r.score >= least[r.query_id // 20] - 1e-9 for r in found) >= 0.93 * 20 * 150
+
+
 def test_few_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0])], schema)
