@@ -15,35 +15,73 @@ from pyspark.sql import functions as F
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    "you may not use this file except in compliance with the License",
-                   "Released under the Apache License 2.0"),
+                   "Released under the Apache License 2.0", "Apache License 2.0", "Apache 2.0"),
     "mit": ("Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-            "This project is available under the MIT license"),
+            "This project is available under the MIT license", "MIT License", "under the MIT"),
     "bsd": ("Released under the BSD License.", "Licensed under the BSD 3-Clause License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+            "Redistribution and use in source and binary forms, with or without modification, are permitted",
+            "BSD License", "under the BSD", "BSD 2-Clause"),
     "gpl": ("This work is licensed under the GNU General Public License, version 3.",
             "Licensed under the GNU General Public License, version 2.", "Released under the GPL version 3",
-            "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+            "it under the terms of the GNU General Public License as published by the Free Software Foundation",
+            "GNU General Public License", "under the GPL", "GPLv2", "GPLv3"),
     "lgpl": ("Licensed under the GNU Lesser General Public License, version 3.",
-             "under the terms of the GNU Lesser General Public License"),
+             "under the terms of the GNU Lesser General Public License", "GNU Lesser General Public License",
+             "under the LGPL", "LGPLv3"),
     "agpl": ("Licensed under the GNU Affero General Public License, version 3.",
-             "under the terms of the GNU Affero General Public License"),
+             "under the terms of the GNU Affero General Public License", "GNU Affero General Public License",
+             "under the AGPL", "AGPLv3"),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-                "Licensed under the Mozilla Public License 2.0."),
-    "cc-by": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+                "Licensed under the Mozilla Public License 2.0.", "Mozilla Public License"),
+    "cc-by": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+              "CC BY", "CC-BY"),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC BY-SA", "CC-BY-SA"),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC BY-NC", "CC-BY-NC"),
     "cc0": ("Released into the public domain under CC0 1.0.", "Dedicated to the public domain under CC0."),
+    "isc": ("Released under the ISC License.", "ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "zlib": ("Released under the zlib License.", "zlib License",
+             "This software is provided 'as-is', without any express or implied warranty"),
+    "unlicense": ("Released under the Unlicense.", "the Unlicense",
+                  "This is free and unencumbered software released into the public domain"),
+    "epl": ("Licensed under the Eclipse Public License 2.0.", "Eclipse Public License",
+            "made available under the terms of the Eclipse Public License"),
+    "boost": ("Distributed under the Boost Software License, Version 1.0.", "Boost Software License"),
 }
 
+#: Identifiers that stand for a licence in running text.
+IDENTIFIERS: dict[str, tuple[str, ...]] = {"apache-2.0": ("apache-2.0",), "bsd": ("bsd-2-clause", "bsd-3-clause"), "mpl-2.0": ("mpl-2.0",),
+    "epl": ("epl-1.0", "epl-2.0"), "cc-by": ("cc-by-4.0", "cc-by-3.0"), "cc-by-sa": ("cc-by-sa-4.0", "cc-by-sa-3.0"),
+    "cc-by-nc": ("cc-by-nc-4.0",), "cc0": ("cc0-1.0",), "boost": ("bsl-1.0",)} | {
+    family: tuple(f"{family}-{v}{end}" for v in versions for end in ("", "-only", "-or-later"))
+    for family, versions in {"gpl": ("2.0", "3.0"), "lgpl": ("2.1", "3.0"), "agpl": ("3.0",)}.items()}
+TEMPLATES = {family: notices + IDENTIFIERS.get(family, ()) for family, notices in TEMPLATES.items()}
+
+#: Words and word pairs that name a family. A template with a name is only found where one stands.
+NAMES: dict[str, frozenset[str]] = {family: frozenset(names + IDENTIFIERS.get(family, ())) for family, names in {
+    "apache-2.0": ("apache license", "apache 2.0"), "mit": ("mit",), "bsd": ("bsd",),
+    "gpl": ("gnu general", "gpl", "gplv2", "gplv3"), "lgpl": ("lesser general", "lgpl", "lgplv3"),
+    "agpl": ("affero general", "agpl", "agplv3"), "mpl-2.0": ("mozilla public",), "cc-by": ("cc by", "cc-by", "commons attribution"),
+    "cc-by-sa": ("by-sa", "cc-by-sa", "attribution-sharealike"), "cc-by-nc": ("by-nc", "cc-by-nc", "attribution-noncommercial"),
+    "cc0": ("cc0",), "isc": ("isc",), "zlib": ("zlib",), "unlicense": ("unlicense",), "epl": ("eclipse public",),
+    "boost": ("boost software",)}.items()}
+
+#: Notices without the name of a licence; where only these are found, the licence is unknown.
+UNKNOWN = "unknown"
+NAMELESS = ("licensed under", "released under the license", "distributed under the license", "available under the license",
+            "under the terms of the license", "use is subject to license terms", "see the LICENSE file",
+            "permission is granted to copy and distribute")
+
 #: Sentences that use a notice's words without granting a licence.
 NOT_NOTICES = ("Drivers must renew their license every ten years.", "The general public may use the source of the river.",
                "All rights reserved.", "He was permitted to use the software without a copy of the manual.",
                "The work was released in version 2.0 under a new name.", "A licence fee is due for each person.",
                "This project is available to the public.", "The terms were published by the foundation.")
 
+_SPDX = re.compile(r"SPDX-License-Identifier:\s*(\(*[\w.+:-]+\)*(?:\s+(?:OR|AND|WITH)\s+\(*[\w.+:-]+\)*)*)", re.IGNORECASE)
 _WORD = re.compile(r"[^\W_]+(?:[.+-][^\W_]+)*")
 
 
@@ -55,18 +93,30 @@ def _grams(words: list[str]) -> list[str]:
     return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
+def tagged(line: str) -> set[str]:
+    """Families that the SPDX tags of a line name; a licence outside the families goes by its own identifier."""
+    found = set()
+    for expression in _SPDX.findall(line):
+        for name in re.split(r"\s+(?:or|and)\s+", re.sub(r"\s+with\s+\S+", "", expression.lower())):
+            name = name.strip("().:")
+            family = next((f for f, names in IDENTIFIERS.items() if name in names), re.sub(r"-\d.*", "", name))
+            if name not in ("", "none", "noassertion"):
+                found.add(family if family in TEMPLATES else name)
+    return found
+
+
 @dataclass(frozen=True)
 class LicenceModel:
-    """Weights of word n-grams per class; class 0 is "no licence"."""
+    """Weights of word n-grams per family, and the least probability at which each is looked for."""
 
     grams: dict[str, int]
     weights: np.ndarray
     bias: np.ndarray
-    least: float
+    least: np.ndarray
     families: tuple[str, ...]
 
     def probabilities(self, windows: list[list[str]]) -> np.ndarray:
-        """Class probabilities of word lists."""
+        """Probability of each family for word lists; they don't exclude each other."""
         found = [[g for w in _known(words, self.grams) if (g := self.grams.get(w)) is not None] for words in windows]
         sizes = np.array([len(f) for f in found])
         out = np.tile(self.bias, (len(windows), 1))
@@ -75,7 +125,7 @@ class LicenceModel:
             flat = np.concatenate([found[i] for i in full]).astype(np.int64)
             sums = np.add.reduceat(self.weights[flat], np.concatenate([[0], np.cumsum(sizes[full])[:-1]]))
             out[full] += sums / np.sqrt([[len(windows[i])] for i in full])
-        return _softmax(out)
+        return _sigmoid(out)
 
 
 def _known(words: list[str], grams: dict[str, int]) -> list[str]:
@@ -85,60 +135,72 @@ def _known(words: list[str], grams: dict[str, int]) -> list[str]:
         f"{a} {b}" for a, b, k, m in zip(words, words[1:], known, known[1:]) if k and m]
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(1, keepdims=True))
-    return e / e.sum(1, keepdims=True)
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
 def fit(plain: list[str], rounds: int = 400, copies: int = 60, false_alarms: float = 0.001, seed: int = 42) -> LicenceModel:
-    """Multinomial logistic regression on varied templates against ``plain`` texts.
+    """One logistic regression per family on varied templates against ``plain`` texts.
 
-    A notice is varied by leaving out words and by putting plain text around it. The
-    least probability for a family is set on a held-out third, so that at
-    most ``false_alarms`` of its plain texts pass, and is never under one half.
+    A notice is varied by leaving out words and by putting plain text or a notice of another
+    family beside it. The last class is any notice at all. The least probability of each
+    family is set on a held-out third: at most ``false_alarms`` of its plain texts pass,
+    unless that would lose more than a hundredth of its notices, which templates confirm anyway.
     """
     rng = np.random.default_rng(seed)
     plain_words = [w[:20] for t in [*plain, *NOT_NOTICES * 20] if (w := _words(t))]
-    rows, classes = [], []
-    for c, notices in enumerate(TEMPLATES.values(), 1):
-        for k in range(copies):
-            words = [w for w in _words(notices[k % len(notices)]) if rng.random() > 0.08 * (k >= len(notices))]
-            beside = plain_words[rng.integers(len(plain_words))][:rng.integers(0, 15)] if k % 2 else []
-            rows.append(beside + words if k % 4 == 1 else words + beside)
-            classes.append(c)
+    classes = {**TEMPLATES, UNKNOWN: NAMELESS}
+    rows, truth = [], []
+    for c, (family, notices) in enumerate(classes.items()):
+        for k in range(copies * 2):
+            words = [w for w in _words(notices[k % len(notices)]) if rng.random() > 0.08 * (k >= len(notices))] or _words(notices[k % len(notices)])
+            beside, labels = [], {c, len(TEMPLATES)}
+            if k % 4 == 1:
+                other = int(rng.integers(len(TEMPLATES)))
+                texts = list(TEMPLATES.values())[other]
+                beside = ["or", *_words(texts[rng.integers(len(texts))])]
+                labels.add(other)
+            elif k % 2:
+                beside = plain_words[rng.integers(len(plain_words))][:rng.integers(0, 15)]
+            rows.append(beside + words if k % 8 > 4 else words + beside)
+            truth.append([float(i in labels) for i in range(len(classes))])
     rows += plain_words
-    classes = np.array(classes + [0] * len(plain_words))
-    notices = {g for n in (*TEMPLATES.values(), NOT_NOTICES) for t in n for g in _grams(_words(t))}
-    grams = {g: i for i, g in enumerate(sorted(notices))}
+    truth = np.array(truth + [[0.0] * len(classes)] * len(plain_words))
+    grams = {g: i for i, g in enumerate(sorted({g for n in (*classes.values(), NOT_NOTICES) for t in n for g in _grams(_words(t))}))}
     x = np.zeros((len(rows), len(grams)), np.float32)
     for i, words in enumerate(rows):
         np.add.at(x[i], [grams[g] for g in _known(words, grams) if g in grams], 1 / np.sqrt(max(len(words), 1)))
     held = rng.random(len(rows)) < 1 / 3
-    weights, bias = np.zeros((len(grams), len(TEMPLATES) + 1)), np.zeros(len(TEMPLATES) + 1)
-    xt, truth = x[~held], np.eye(len(bias))[classes[~held]]
-    share = 1 / (truth.sum(0)[classes[~held]] * len(bias))  # every class weighs the same
+    weights, bias = np.zeros((len(grams), len(classes)), np.float32), np.zeros(len(classes), np.float32)
+    xt, yt = x[~held], truth[~held]
+    share = (yt / yt.sum(0) + (1 - yt) / (1 - yt).sum(0)) / 2  # notices of a family weigh as much as all else
     for _ in range(rounds):
-        error = (_softmax(xt @ weights + bias) - truth) * share[:, None]
-        weights -= 30 * (xt.T @ error + 1e-5 * weights)
-        bias -= 3 * error.sum(0)
-    calm = _softmax(x[held & (classes == 0)] @ weights + bias)[:, 1:].max(1, initial=0)
-    least = max(0.5, float(np.quantile(calm, 1 - false_alarms)) if len(calm) else 0.5)
-    return LicenceModel(grams, weights, bias, min(least, 0.95), tuple(TEMPLATES))
+        error = ((_sigmoid(xt @ weights + bias) - yt) * share).astype(np.float32)
+        weights -= 3 * (xt.T @ error + 1e-5 * weights)
+        bias -= 0.3 * error.sum(0)
+    chances, calm = _sigmoid(x[held] @ weights + bias), truth[held].sum(1) == 0
+    least = [min(np.quantile(p[calm], 1 - false_alarms) if calm.any() else 0.5, np.quantile(p[y > 0], 0.01) if y.any() else 0.5)
+             for p, y in zip(chances.T, truth[held].T, strict=True)]
+    return LicenceModel(grams, weights, bias, np.array(least), tuple(classes))
+
+
+_GRAMS = {family: [set(_grams(_words(t))) for t in notices] for family, notices in {**TEMPLATES, UNKNOWN: NAMELESS}.items()}
 
 
-def _confirmed(words: list[str], family: str) -> float:
-    """Largest share of a template's n-grams that the words hold."""
-    here = set(_grams(words))
-    return max(len(here & set(g)) / len(set(g)) for t in TEMPLATES[family] if (g := _grams(_words(t))))
+def _confirmed(here: set[str], family: str) -> float:
+    """Largest share of a template's n-grams that are ``here``, with the family's name if the template has it."""
+    names = NAMES.get(family, frozenset())
+    return max(len(here & g) / len(g) if names & here or not names & g else 0.0 for g in _GRAMS[family])
 
 
 def licence_notices(docs: DataFrame, sample_docs: int = 2_000, similar: float = 0.7, window: int = 20) -> DataFrame:
     """Licence notices in all paragraphs: (doc_id, paragraph, family, probability, similarity).
 
     A paragraph is a line, numbered from 0; long ones are read in overlapping
-    windows of words. A notice counts if the classifier names a family with at least its
-    calibrated probability and a template of that family shares ``similar`` of its
-    n-grams with the window; each family comes once per paragraph. Plain texts
+    windows of words. Every family counts to which the classifier gives at least its
+    calibrated probability and of which a template shares ``similar`` of its n-grams with the
+    window, so a dual notice gives two; each family comes once per paragraph. SPDX tags count as
+    they stand. A paragraph that is like a notice but has no family comes as "unknown". Plain texts
     to train against are paragraphs without "licen" from at most ``sample_docs`` documents,
     chosen by a hash of their id. Null and empty texts have no notices;
     repeated rows give theirs each.
@@ -153,20 +215,26 @@ def licence_notices(docs: DataFrame, sample_docs: int = 2_000, similar: float =
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, len(batch), 500):
-                part, owners, windows = batch.slice(a, 500), [], []
+                part, owners, windows, found = batch.slice(a, 500), [], [], {}
                 for i, text in enumerate(part.column("text").to_pylist()):
                     for n, line in enumerate(text.split("\n")):
                         words = _words(line)
+                        if "spdx" in line.lower():
+                            found |= {(i, n, family): (1.0, 1.0) for family in tagged(line)}
                         for b in range(0, max(len(words) - window + step, 1), step):
                             owners.append((i, n))
                             windows.append(words[b:b + window])
-                chances, found = model.probabilities(windows), {}
-                for w in np.flatnonzero(chances[:, 1:].max(1) >= model.least):
-                    c = int(chances[w, 1:].argmax())
-                    likeness = _confirmed(windows[w], model.families[c])
-                    if likeness >= similar:
-                        key = (*owners[w], model.families[c])
-                        found[key] = max(found.get(key, (0, 0)), (likeness, float(chances[w, c + 1])))
+                chances = model.probabilities(windows)
+                likely = chances >= model.least
+                for w in np.flatnonzero(likely.any(1)):
+                    here = set(_grams(windows[w]))
+                    for c in np.flatnonzero(likely[w]):
+                        likeness = _confirmed(here, model.families[c])
+                        if likeness >= similar:
+                            key = (*owners[w], model.families[c])
+                            found[key] = max(found.get(key, (0, 0)), (likeness, float(chances[w, c])))
+                known = {key[:2] for key in found if key[2] != UNKNOWN}
+                found = {key: v for key, v in found.items() if key[2] != UNKNOWN or key[:2] not in known}
                 rows = [(i, n, f, p, s) for (i, n, f), (s, p) in found.items()]
                 i, n, f, p, s = zip(*rows, strict=True) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(

@@ -70,3 +70,24 @@ def test_notices(spark):
     assert not got - want and len(got) >= 0.95 * len(want)
     assert licence_notices(odd_documents(spark)).count() == 0
     assert licence_notices(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_dual_tagged_and_unknown_notices(spark):
+    """Notices made up for the test."""
+    want = {
+        "MIT License or Apache License 2.0": {"mit", "apache-2.0"},
+        "Dual-licensed under the GNU General Public License and the Mozilla Public License.": {"gpl", "mpl-2.0"},
+        "Licensed under the GNU Lesser General Public License, version 2.": {"lgpl"},
+        "This project is available under the ISC license": {"isc"},
+        "Released under the zlib License.": {"zlib"},
+        "This is free and unencumbered software released into the public domain.": {"unlicense"},
+        "Licensed under the Eclipse Public License 2.0": {"epl"},
+        "// SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0) AND OFL-1.1": {"mit", "gpl", "ofl-1.1"},
+        "This font is licensed under the Harbour Type License, all weights included.": {"unknown"},
+        "Code is licensed under BSD-3-Clause, text under CC-BY-4.0.": {"bsd", "cc-by"},
+        "Drivers renew a license under the bridge.": set(),
+    }
+    got = {text: set() for text in want}
+    for r in licence_notices(documents(spark, [*want, *[PROSE] * 50])).collect():
+        got[list(want)[r.doc_id]].add(r.family)
+    assert got == want
