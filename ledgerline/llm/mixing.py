@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import small, stored
@@ -40,6 +40,21 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     return levels.select("source_key", "source_size", target.alias("target"))
 
 
+def rows_before(groups: DataFrame, key: str, shard: str, before: str) -> DataFrame:
+    """``groups`` (key, size, shard, rows) plus how many rows of their source stand before each in order of size and shard.
+
+    Sums run over the sizes of a source, then over the shards within one size, so
+    no task gets all groups of a source.
+    """
+    def earlier(rows: str, window) -> Column:
+        return F.coalesce(F.sum(rows).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    sizes = groups.groupBy(key, "size").agg(F.sum("rows").alias(before))
+    smaller = sizes.withColumn(before, earlier(before, Window.partitionBy(key).orderBy("size")))
+    return groups.join(smaller, [key, "size"]).withColumn(
+        before, F.col(before) + earlier("rows", Window.partitionBy(key, "size").orderBy(shard)))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 seed: int = 42, draws: int = 32, shard_rows: int = 50_000) -> DataFrame:
     """How often the mix takes each document: ``docs`` plus (size, source_size, target, copies).
@@ -51,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     Of ``draws`` random offsets the one whose words come closest to the target is used.
 
     Running sums are ranks times a constant. Ranks come from counts per (size,
-    shard), summed within the source, and a rank within the shard, so no source is
+    shard), summed over sizes and then shards, and a rank within the shard, so no source is
     sorted in one task. The same input and ``seed`` give the same mix. A
     null text has size 0; a null source is a source; repeated rows count one by
     one. Columns of these names in ``docs`` are replaced.
@@ -71,9 +86,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     targets = stored(source_targets(groups.select(F.col(key).alias("source_key"), "source",
                                                   (F.col("size") * F.col("rows")).alias("size")), weights, share, most),
                      "source-targets")
-    earlier = Window.partitionBy(key).orderBy("size", shard).rowsBetween(Window.unboundedPreceding, -1)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    places = stored(groups.withColumn(before, F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    places = stored(rows_before(groups, key, shard, before)
                     .join(small(targets).withColumnRenamed("source_key", key), key), "size-places")
 
     def crossed(start, first, last):

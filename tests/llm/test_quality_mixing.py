@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
-from ledgerline.llm.mixing import mix_sources, mixed_documents
+from ledgerline.llm.mixing import mix_sources, mixed_documents, rows_before
 from ledgerline.llm.quality import good_documents, quality_scores
 
 from .rows import PROSE, SCHEMA, documents, odd_documents
@@ -79,6 +80,15 @@ def test_mix_meets_targets(spark, counts):
         assert abs(taken[s] - target[s]) <= 60, s  # the largest document
 
 
+def test_sums_over_a_source_read_one_row_per_size(spark):
+    groups = [("a", size, shard, size + shard) for size in range(5) for shard in range(7)]
+    df = rows_before(spark.createDataFrame(groups, "source_key string, size long, shard long, rows long"), "source_key", "shard", "before")
+    assert {(r.size, r.shard): r.before for r in df.collect()} == {g[1:3]: sum(h[3] for h in groups if h < g) for g in groups}
+    plan = df._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    whole = [below for line, below in zip(plan, plan[1:]) if re.search(r"Window .*\], \[source_key#\d+\], ", line)]
+    assert len(whole) == 1 and "Aggregate" in whole[0]
+
+
 def test_mix_on_odd_rows(spark):
     docs = odd_documents(spark)
     mixed = mix_sources(docs)
