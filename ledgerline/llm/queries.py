@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, exact_dedup, licences, lines, mixing, neighbours, packing, quality, simhash, tokens
+from ledgerline.llm import chat, exact_dedup, licences, lines, mixing, neighbours, packing, quality, simhash, tokens, warc
+from ledgerline.session import job_folder
 from ledgerline.sources.tables import read_table
 
 
@@ -67,3 +68,10 @@ def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices of all documents."""
     return licences.licence_notices(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record type, size and digest of every page, read back from the WARC archives that it is written to."""
+    folder = job_folder(spark, "warc")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return warc.archived_pages(warc.read_archives(spark, folder, payloads=False))

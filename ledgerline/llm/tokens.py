@@ -48,6 +48,14 @@ def _byte_level(spec: dict) -> Callable[[list[str]], list[bytes]] | None:
     return lambda texts: [model.encode_to_numpy(t, allowed_special="all").astype("<u4").tobytes() for t in texts]
 
 
+def _tokenizers(path: str) -> Callable[[list[str]], list[bytes]]:
+    import tokenizers
+    model = tokenizers.Tokenizer.from_file(path)
+    model.no_truncation()
+    model.no_padding()
+    return lambda texts: [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch(texts, add_special_tokens=False)]
+
+
 def _library(path: str) -> Callable[[list[str]], list[bytes]]:
     """Function from texts to their ids as little-endian unsigned 32-bit numbers."""
     if path.endswith(".model"):
@@ -56,13 +64,18 @@ def _library(path: str) -> Callable[[list[str]], list[bytes]]:
         return lambda texts: [np.array(ids, "<u4").tobytes() for ids in model.encode(texts, num_threads=1)]
     with open(path, encoding="utf-8") as file:
         fast = _byte_level(json.load(file))
-    if fast:
-        return fast
-    import tokenizers
-    model = tokenizers.Tokenizer.from_file(path)
-    model.no_truncation()
-    model.no_padding()
-    return lambda texts: [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch(texts, add_special_tokens=False)]
+    if not fast:
+        return _tokenizers(path)
+
+    def encode(texts: list[str]) -> list[bytes]:
+        try:
+            return fast(texts)
+        except ValueError:  # tiktoken gives up on about a million white-space characters in a row
+            if len(texts) > 1:
+                return [encode([t])[0] for t in texts]
+            return _tokenizers(path)(texts)
+
+    return encode
 
 
 class TextEncoder:

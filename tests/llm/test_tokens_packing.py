@@ -72,6 +72,16 @@ def test_pack_keeps_every_id_once(spark, tokenizer):
     assert len(by_sequence) <= 1.1 * total / 64 + 2
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\t"])
+def test_very_long_white_space(spark, tokenizer, blank):
+    text = "before" + blank * 2_000_000 + "after it"
+    want = whole(tokenizer, text)
+    docs = documents(spark, [text, PROSE])
+    assert {r.doc_id: r.n_tokens for r in token_counts(docs, tokenizer).collect()} == {0: len(want), 1: len(whole(tokenizer, PROSE))}
+    pieces = sorted((r.piece, bytes(r.ids)) for r in pack_documents(docs, tokenizer).where("doc_id = 0").collect())
+    assert np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist() == [*want, 2]
+
+
 def test_empty_table(spark, tokenizer):
     none = spark.createDataFrame([], SCHEMA)
     assert pack_documents(none, tokenizer).count() == token_counts(none, tokenizer).count() == 0
