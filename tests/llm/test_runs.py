@@ -7,6 +7,8 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
+
 from ledgerline.llm.runs import collapse_runs, run_digests
 
 from .rows import PROSE, SCHEMA, documents, odd_documents
@@ -14,16 +16,12 @@ from .rows import PROSE, SCHEMA, documents, odd_documents
 
 def all_runs(words: list[str]) -> list[tuple[int, int, int]]:
     """(start, length, period) of every run, trying each period at each place."""
-    found = {}
+    found, numbers = {}, np.unique(np.array(words, object), return_inverse=True)[1] if words else np.zeros(0, int)
     for q in range(1, len(words) // 3 + 1):
-        i = 0
-        while i + q < len(words):
-            start = i
-            while i + q < len(words) and words[i] == words[i + q]:
-                i += 1
-            if i > start and i + q - start >= max(24, 3 * q):
-                found.setdefault((start, i + q - start), q)
-            i += 1
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], numbers[:-q] == numbers[q:], [False]]).astype(np.int8)))
+        for start, end in edges.reshape(-1, 2).tolist():
+            if end + q - start >= max(24, 3 * q):
+                found.setdefault((start, end + q - start), q)
     return sorted((start, length, q) for (start, length), q in found.items())
 
 
