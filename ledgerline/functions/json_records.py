@@ -20,6 +20,12 @@ SALE_SCHEMA_DDL = "client STRING NOT NULL, purchase_date STRING NOT NULL, produc
 
 END_MARK = "end of the sales text"
 
+#: Spark's JSON reader by the standard's rules, with its limits on long strings and numbers lifted.
+JSON_READER = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxNestingDepth": "2000",
+               "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+#: Largest VARIANT value.
+ELEMENT_BYTES = 128 << 20
+
 # Avro schema of a staged record: a record named Sale with four required fields.
 SALE_AVRO_SCHEMA = """{
   "type": "record",
@@ -33,16 +39,33 @@ SALE_AVRO_SCHEMA = """{
 }"""
 
 
+def _marked(text: Column, element: str) -> Column:
+    """The elements of a text that is one whole JSON array, read as ``element``, else NULL.
+
+    The reader stops at the end of the first value. Wrapped in an array with an end mark,
+    a text counts only if the mark follows it directly.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{END_MARK}"]]')), f"array<array<{element}>>", JSON_READER)
+    mark = F.get(F.get(both, F.lit(1)), F.lit(0))
+    mark = F.try_variant_get(mark, "$", "string") if element == "variant" else mark
+    return F.when((F.size(both) == 2) & (mark == END_MARK), F.get(both, F.lit(0)))
+
+
 def json_array(text: Column | str) -> Column:
     """ARRAY<VARIANT> of the elements when ``text`` is one whole JSON array, else NULL.
 
-    The parser stops at the end of the first value. Wrapped in an array with an end mark,
-    a text counts only if the mark follows it directly.
+    Each element is a value of its own, so the array may be as large as a text can be. A single
+    element of more than 128 MB can't be held; it raises an error instead of passing for broken JSON.
     """
     text = F.col(text) if isinstance(text, str) else text
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    marked = F.try_variant_get(wrapped, "$[1]", "string") == END_MARK
-    return F.when(marked, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
+    too_large = F.raise_error(F.concat(F.lit("a JSON array holds a record of more than 128 MB: "), F.substring(text, 1, 200)))
+    return F.coalesce(_marked(text, "variant"),
+                      F.when((F.octet_length(text) > ELEMENT_BYTES) & _marked(text, "string").isNotNull(), too_large.cast("array<variant>")))
+
+
+def json_texts(text: Column | str) -> Column:
+    """ARRAY<STRING> of the elements' JSON texts, keys in their order; strings come without quotes."""
+    return F.from_json(text, "array<string>", JSON_READER)
 
 
 def element_count(text: Column | str) -> Column:
@@ -63,63 +86,86 @@ def _field(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
-def _integer_price(value: Column, source_text: Column | None, pos: Column | None) -> Column:
-    """True when the price is a JSON integer token (no fraction, no exponent).
+def _unclear_price(value: Column) -> Column:
+    """True when a price may be an integer too long for 64 bits, or a number with a fraction or an exponent.
 
-    Integers within 64 bits are BIGINT variants.  A DECIMAL(p,0) variant is
-    either a longer integer or a number such as ``10.0`` whose zero fraction
-    was normalised away; for those rare values the original token is looked
-    up in the source text.
+    Integers within 64 bits are BIGINT variants; other numbers don't tell how they were written.
     """
     kind = F.schema_of_variant(_field(value, "price"))
-    plain = kind == F.lit("BIGINT")
-    if source_text is None or pos is None:
-        return plain
-    whole_decimal = kind.startswith("DECIMAL(") & kind.endswith(",0)")
-    token = F.call_function("get_json_object", source_text,
-                            F.concat(F.lit("$["), pos.cast("string"), F.lit("].price")))
-    return plain | (whole_decimal & F.coalesce(token.rlike(r"^-?[0-9]+$"), F.lit(False)))
+    return F.coalesce(kind.startswith("DECIMAL(") & kind.endswith(",0)") | (kind == "DOUBLE"), F.lit(False))
 
 
-def field_fault(value: Column, name: str, source_text: Column | None = None,
-                pos: Column | None = None) -> Column:
+def field_fault(value: Column, name: str, record: Column | None = None) -> Column:
     """Fault of one sales field of an object element, NULL when the field is valid.
 
     'missing' (no such key), 'null' (JSON null), 'wrong_type' (not a JSON
     string; for price not a JSON integer) or 'out_of_range' (an integer price
-    outside 32 bits).
+    outside 32 bits). ``record``, the element's JSON text, tells long integers from
+    other numbers; without it they are 'wrong_type' too.
     """
     x = _field(value, name)
+    kind = F.schema_of_variant(x)
     if name == "price":
-        integer = _integer_price(value, source_text, pos)
-        in_range = F.try_variant_get(x, "$", "int").isNotNull()
+        integer = kind == "BIGINT"
+        if record is not None:
+            written = F.from_json(record, "price string", JSON_READER)["price"]
+            integer = integer | F.when(_unclear_price(value), F.coalesce(written.rlike(r"\A-?[0-9]+\z"), F.lit(False))).otherwise(False)
         typed = (F.when(~integer, F.lit("wrong_type"))
-                 .when(~in_range, F.lit("out_of_range")))
+                 .when(F.try_variant_get(x, "$", "int").isNull() | (kind != "BIGINT"), F.lit("out_of_range")))
     else:
-        typed = F.when(F.schema_of_variant(x) != F.lit("STRING"), F.lit("wrong_type"))
+        typed = F.when(kind != "STRING", F.lit("wrong_type"))
     return (F.when(x.isNull(), F.lit("missing"))
             .when(F.is_variant_null(x), F.lit("null"))
             .otherwise(typed))
 
 
-def record_faults(value: Column, source_text: Column | None = None, pos: Column | None = None) -> Column:
+def elements_with_texts(text: str) -> Column:
+    """ARRAY<STRUCT<value, record>> of a JSON array: each element and, where prices need it, its JSON text.
+
+    The texts take one more reading of the whole array, made only if a price can't be judged without.
+    """
+    values = json_array(text)
+    texts = F.when(F.exists(values, _unclear_price), json_texts(text))
+    return F.when(values.isNotNull(), F.zip_with(values, F.coalesce(texts, F.array().cast("array<string>")),
+                                                 lambda v, t: F.struct(v.alias("value"), t.alias("record"))))
+
+
+def record_faults(value: Column, record: Column) -> Column:
     """ARRAY<STRUCT<field, fault>> of an element's faults; empty when it is a valid sale."""
-    per_field = [F.struct(F.lit(name).alias("field"), field_fault(value, name, source_text, pos).alias("fault"))
-                 for name in SALE_FIELDS]
+    per_field = [F.struct(F.lit(name).alias("field"), field_fault(value, name, record).alias("fault")) for name in SALE_FIELDS]
     not_object = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("not_object").alias("fault")))
     return F.when(~is_object(value), not_object).otherwise(
         F.filter(F.array(*per_field), lambda f: f["fault"].isNotNull()))
 
 
-def is_valid_sale(value: Column, source_text: Column | None = None, pos: Column | None = None) -> Column:
+def is_valid_sale(value: Column) -> Column:
     """True when the element is an object whose four sales fields are all valid."""
-    checks = [field_fault(value, name, source_text, pos).isNull() for name in SALE_FIELDS]
     ok = is_object(value)
-    for c in checks:
-        ok = ok & c
+    for name in SALE_FIELDS:
+        ok = ok & field_fault(value, name).isNull()
     return F.coalesce(ok, F.lit(False))
 
 
+def invalid_count(text: str) -> Column:
+    """Number of elements of a JSON array text that are not valid sales records."""
+    return F.size(F.filter(json_array(text), lambda x: ~is_valid_sale(x)))
+
+
+def cell_text(cells: Column, values: Column, name: str) -> Column:
+    """What a record holds under a key: a string's text, or the JSON text of another value with all its digits.
+
+    ``cells`` is the record as MAP<STRING, STRING>, ``values`` as MAP<STRING, VARIANT>. The former
+    keeps nested keys in order and ``10.0`` as written, but only the digits of a double.
+    Of a repeated key the last value counts.
+    """
+    last = F.element_at(F.filter(F.map_entries(cells), lambda e: e["key"] == name), -1)["value"]
+    text = F.when(F.size(F.array_distinct(F.map_keys(cells))) == F.size(cells), cells[name]).otherwise(last)
+    value = values[name]
+    exact = F.to_json(value)
+    digits = F.schema_of_variant(value).startswith("DECIMAL(") & (text != exact) & (text != F.concat(exact, F.lit(".0")))
+    return F.when(digits, exact).otherwise(text)
+
+
 def sale_columns(value: Column) -> list[Column]:
     """The four typed sales columns of a valid element; strings come back unchanged."""
     return [F.try_variant_get(value, f'$["{n}"]', "string").alias(n) for n in STRING_FIELDS] + [

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_records import (
-    json_array, json_text, record_faults, sale_columns)
+from ledgerline.functions.json_records import elements_with_texts, json_array, json_text, record_faults, sale_columns
 from ledgerline.functions.paths import staged_name
 
 
@@ -69,9 +68,9 @@ def schema_faults(files: DataFrame, folders: DataFrame | None = None) -> DataFra
     not_array = (sel.where(json_array("content").isNull())
                  .select("folder", "file_name", F.lit(None).cast("int").alias("pos"),
                          F.lit(None).cast("string").alias("field"), F.lit("not_array").alias("fault")))
-    elems = sel.select("folder", "file_name", "content", F.posexplode(json_array("content")).alias("pos", "value"))
+    elems = sel.select("folder", "file_name", F.posexplode(elements_with_texts("content")).alias("pos", "e"))
     per_record = elems.select("folder", "file_name", F.col("pos").cast("int"),
-                              F.explode(record_faults(F.col("value"), F.col("content"), F.col("pos"))).alias("f"))
+                              F.explode(record_faults(F.col("e.value"), F.col("e.record"))).alias("f"))
     return not_array.unionByName(
         per_record.select("folder", "file_name", "pos", F.col("f.field").alias("field"),
                           F.col("f.fault").alias("fault")))

@@ -22,7 +22,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_records import element_count, is_object, is_valid_sale, json_array, json_text
+from ledgerline.functions.json_records import (
+    JSON_READER, element_count, invalid_count, is_object, json_array, json_text, json_texts)
 from ledgerline.functions.paths import check_range, in_range
 
 DAY_KEY = ["feed", "ds"]
@@ -36,11 +37,6 @@ def pages_in_range(pages: DataFrame, start: str | dt.date | None = None,
     return pages.where(in_range(F.col("ds"), s, e))
 
 
-def invalid_count(body: str = "body") -> Column:
-    """Number of array elements of a page body that are not valid sales records."""
-    return F.size(F.filter(json_array(body), lambda x, i: ~is_valid_sale(x, F.col(body), i)))
-
-
 def day_decisions(pages: DataFrame) -> DataFrame:
     """Per shop-day: stop page, pages read, faulty pages, element count and flags.
 
@@ -48,9 +44,8 @@ def day_decisions(pages: DataFrame) -> DataFrame:
     present, so no later page row can change the day's decision (rows equal
     in feed, ds and page are copies).  ``ok`` is true for a complete day whose
     read pages are all 200 replies holding JSON arrays.  ``invalid`` counts
-    the elements of the read pages that break the four-field sales schema;
-    the validity test sees the original number tokens, so ``10.0`` is told
-    from ``10``.  Unused columns are pruned by the optimizer, so callers that
+    the elements of the read pages that break the four-field sales schema.
+    Unused columns are pruned by the optimizer, so callers that
     only need the outcome never evaluate the record checks.
     """
     per_page = (pages.select(*PAGE_KEY, "status", element_count("body").alias("n"),
@@ -123,10 +118,8 @@ def page_decode(pages: DataFrame, start: str | dt.date | None = None,
 
 
 def page_elements(pages: DataFrame, scan: DataFrame) -> DataFrame:
-    """Like :func:`page_decode` but keeps the element VARIANT and its page body for checks."""
-    read = read_pages(pages, scan)
-    return (read.select(*PAGE_KEY, "body", F.posexplode(json_array("body")).alias("pos", "value"))
-            .select(*PAGE_KEY, F.col("pos").cast("int"), "value", "body"))
+    """Like :func:`page_decode` but with each element as a VARIANT."""
+    return read_pages(pages, scan).select(*PAGE_KEY, F.posexplode(json_array("body")).alias("pos", "value"))
 
 
 def csv_columns(pages: DataFrame, start: str | dt.date | None = None,
@@ -141,11 +134,11 @@ def csv_columns(pages: DataFrame, start: str | dt.date | None = None,
     p = pages_in_range(pages, start, end)
     read = read_pages(p, page_scan(p))
     # A string that looks like an object has no keys: types are read from the VARIANT beside the text.
-    both = F.arrays_zip(F.from_json("body", "array<string>").alias("raw"), json_array("body").alias("value"))
+    both = F.arrays_zip(json_texts("body").alias("raw"), json_array("body").alias("value"))
     raw = (read.select("feed", "ds", "page", F.posexplode(both).alias("pos", "both"))
            .where(is_object(F.col("both.value"))).select("feed", "ds", "page", "pos", "both.raw"))
-    keys = raw.select("feed", "ds", "page", "pos",
-                      F.posexplode(F.json_object_keys("raw")).alias("key_pos", "column_name"))
+    held = F.array_distinct(F.map_keys(F.from_json("raw", "map<string,string>", JSON_READER)))  # a record may repeat a key
+    keys = raw.select("feed", "ds", "page", "pos", F.posexplode(held).alias("key_pos", "column_name"))
     first = F.min(F.struct("ds", "feed", "page", "pos", "key_pos"))
     per_key = keys.groupBy("column_name").agg(first.alias("first_seen"), F.count("*").alias("records"))
     # One row per distinct key: a small input for the global numbering.

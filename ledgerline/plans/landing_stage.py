@@ -22,9 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_records import SALE_AVRO_SCHEMA, STRING_FIELDS, element_count, sale_columns
+from ledgerline.functions.json_records import SALE_AVRO_SCHEMA, STRING_FIELDS, element_count, invalid_count, sale_columns
 from ledgerline.operators import landing as ld
-from ledgerline.operators.pages import invalid_count
 from ledgerline.plans.staging import AVRO_FORMAT
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import (

@@ -14,7 +14,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("ledgerline-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.driver.memory", "6g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.variant.allowDuplicateKeys", "true")
