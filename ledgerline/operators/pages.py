@@ -44,22 +44,23 @@ def day_decisions(pages: DataFrame) -> DataFrame:
     present, so no later page row can change the day's decision (rows equal
     in feed, ds and page are copies).  ``ok`` is true for a complete day whose
     read pages are all 200 replies holding JSON arrays.  ``invalid`` counts
-    the elements of the read pages that break the four-field sales schema.
+    the elements of the read pages that break the four-field sales schema,
+    ``others`` those that aren't objects.  ``repeats`` is true when a page row occurs twice.
     Unused columns are pruned by the optimizer, so callers that
     only need the outcome never evaluate the record checks.
     """
-    per_page = (pages.select(*PAGE_KEY, "status", element_count("body").alias("n"),
-                             invalid_count("body").alias("invalid"))
-                .groupBy(*PAGE_KEY).agg(F.min("status").alias("status"), F.min("n").alias("n"),
-                                        F.min("invalid").alias("invalid")))
+    others = F.size(F.filter(json_array("body"), lambda x: ~is_object(x)))
+    per_page = (pages.select(*PAGE_KEY, "status", element_count("body").alias("n"), invalid_count("body").alias("invalid"),
+                             others.alias("others"))
+                .groupBy(*PAGE_KEY).agg(*[F.min(c).alias(c) for c in ("status", "n", "invalid", "others")], F.count("*").alias("copies")))
     stops = per_page.groupBy(*DAY_KEY).agg(
-        F.min(F.when(F.col("status") == 404, F.col("page"))).alias("stop_page"))
+        F.min(F.when(F.col("status") == 404, F.col("page"))).alias("stop_page"), (F.max("copies") > 1).alias("repeats"))
     below = (per_page.join(stops, DAY_KEY)
              .where(F.col("stop_page").isNotNull() & (F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
              .groupBy(*DAY_KEY)
              .agg(F.count("*").alias("pages_read"),
                   F.count_if((F.col("status") != 200) | F.col("n").isNull()).alias("bad_pages"),
-                  F.sum("n").alias("n"), F.sum("invalid").alias("invalid")))
+                  *[F.sum(c).alias(c) for c in ("n", "invalid", "others")]))
     days = stops.join(below, DAY_KEY, "left")
     complete = F.col("stop_page").isNotNull() & (
         F.coalesce(F.col("pages_read"), F.lit(0)) == F.col("stop_page") - 1)
@@ -69,6 +70,7 @@ def day_decisions(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("bad_pages"), F.lit(0)).alias("bad_pages"),
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),
         F.coalesce(F.col("invalid"), F.lit(0)).alias("invalid"),
+        F.coalesce(F.col("others"), F.lit(0)).alias("others"), "repeats",
         complete.alias("complete"),
         (complete & (F.coalesce(F.col("bad_pages"), F.lit(0)) == 0)).alias("ok"))
 
@@ -76,31 +78,30 @@ def day_decisions(pages: DataFrame) -> DataFrame:
 def page_scan(pages: DataFrame, start: str | dt.date | None = None,
               end: str | dt.date | None = None) -> DataFrame:
     """(feed, ds, stop_page, records, outcome) for every shop-day of the range."""
-    return outcomes(day_decisions(pages_in_range(pages, start, end)))
+    return outcomes(day_decisions(pages_in_range(pages, start, end))).drop("repeats")
 
 
 def outcomes(days: DataFrame) -> DataFrame:
-    """The page-scan columns of :func:`day_decisions` rows."""
+    """The page-scan columns of :func:`day_decisions` rows, and ``repeats``."""
     return days.select(
         *DAY_KEY, "stop_page",
         F.when(F.col("ok"), F.col("n")).cast("bigint").alias("records"),
-        F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("failed")).alias("outcome"))
+        F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("failed")).alias("outcome"), "repeats")
 
 
 def read_pages(pages: DataFrame, scan: DataFrame) -> DataFrame:
     """The distinct page rows (with bodies) that a fetch of each ok day reads.
 
-    Pages of other days go first. Only pages that occur more than once, known from
-    their keys alone, are de-duplicated; the bodies of all others are neither
-    shuffled nor sorted for it. Joins are left to the planner: adaptive
-    execution broadcasts the small sides and splits a skewed day otherwise.
+    ``scan`` holds :func:`outcomes`. Only days that have repeated page rows are de-duplicated; the
+    bodies of all others are neither shuffled nor sorted for it. Joins are left to the
+    planner: adaptive execution broadcasts the small sides and splits a skewed day otherwise.
     """
-    ok_days = scan.where(F.col("outcome") == "ok").select(*DAY_KEY, "stop_page")
-    read = (pages.select(*PAGE_KEY, "body").join(ok_days, DAY_KEY)
-            .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))).select(*PAGE_KEY, "body"))
-    repeated = pages.groupBy(*PAGE_KEY).count().where("count > 1").select(*PAGE_KEY)
-    return (read.join(repeated, PAGE_KEY, "left_anti")
-            .unionByName(read.join(repeated, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)))
+    def read(days: DataFrame) -> DataFrame:
+        return (pages.select(*PAGE_KEY, "body").join(days.select(*DAY_KEY, "stop_page"), DAY_KEY)
+                .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))).select(*PAGE_KEY, "body"))
+
+    ok_days = scan.where(F.col("outcome") == "ok")
+    return read(ok_days.where("not repeats")).unionByName(read(ok_days.where("repeats")).dropDuplicates(PAGE_KEY))
 
 
 def page_decode(pages: DataFrame, start: str | dt.date | None = None,
@@ -111,7 +112,7 @@ def page_decode(pages: DataFrame, start: str | dt.date | None = None,
     """
     p = pages_in_range(pages, start, end)
     if scan is None:
-        scan = page_scan(p)
+        scan = outcomes(day_decisions(p))
     read = read_pages(p, scan)
     return (read.select(*PAGE_KEY, F.posexplode(json_array("body")).alias("pos", "value"))
             .select(*PAGE_KEY, F.col("pos").cast("int"), json_text(F.col("value")).alias("record")))
@@ -132,7 +133,7 @@ def csv_columns(pages: DataFrame, start: str | dt.date | None = None,
     VARIANT objects keep their keys sorted.
     """
     p = pages_in_range(pages, start, end)
-    read = read_pages(p, page_scan(p))
+    read = read_pages(p, outcomes(day_decisions(p)))
     # A string that looks like an object has no keys: types are read from the VARIANT beside the text.
     both = F.arrays_zip(json_texts("body").alias("raw"), json_array("body").alias("value"))
     raw = (read.select("feed", "ds", "page", F.posexplode(both).alias("pos", "both"))

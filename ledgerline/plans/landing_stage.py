@@ -9,10 +9,13 @@ folder with a fault writes nothing and keeps what it had; folders not
 requested are never touched.
 
 All records are written by one Spark job into a new hidden folder under the
-staging root, one partition per source file, then each file is moved
-onto its staged name, replacing the old one.  A :class:`FolderStage` used for
-several conversions in one run also deletes the files it staged whose source
-file has gone since; files that another run staged are left in place.
+staging root, one partition per source file, then tasks move each file
+onto its staged name, replacing the old one.
+
+A manifest under the staging root (see :mod:`ledgerline.plans.run_log`) records which files each
+staging of a folder consists of. Readers take the newest record, so a file whose source has gone since
+doesn't count any more, whichever run staged it. Only a :class:`FolderStage` that wrote such a file
+itself, earlier in the same run, also deletes it.
 """
 
 from __future__ import annotations
@@ -24,12 +27,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.json_records import SALE_AVRO_SCHEMA, STRING_FIELDS, element_count, invalid_count, sale_columns
 from ledgerline.operators import landing as ld
+from ledgerline.plans import run_log
 from ledgerline.plans.staging import AVRO_FORMAT
 from ledgerline.session import checkpoint_root
-from ledgerline.sources.files import (
-    copy_file, data_files, partition_files, path_exists, remove_own_files, remove_own_folder, replace_files)
+from ledgerline.sources.files import full_path, move_files, remove_own_files, remove_own_folder, written_files
 
 REPORT_COLUMNS = ["folder", "file_name", "staged_name", "records", "outcome"]
+#: A folder left without files has one row, whose staged_name is NULL.
+MANIFEST_SCHEMA = "folder string, staged_name string, records bigint"
 SALE_SCHEMA = "client string, purchase_date string, product string, price int"
 
 
@@ -55,18 +60,27 @@ def stage_report(files: DataFrame, folders: DataFrame | None = None) -> DataFram
                     F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("failed")).alias("outcome")))
 
 
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
+    return run_log.entries(spark, f"{root.rstrip('/')}/_manifest", MANIFEST_SCHEMA)
+
+
+def current_files(spark: SparkSession, stage_root: str) -> DataFrame:
+    """(folder, staged_name, records) of what each folder's last staging consists of."""
+    return run_log.newest(_manifest(spark, stage_root), "folder").where(F.col("staged_name").isNotNull())
+
+
 class FolderStage:
     """A staging root that one run converts landing folders into, once or repeatedly.
 
-    It remembers the files it staged.  When a requested folder no longer has the source
-    of one of them and holds no fault, the staged file is deleted; a folder left without
+    It remembers its stagings.  When a requested folder no longer has the source of a file
+    that it staged and holds no fault, the staged file is deleted; a folder left without
     selected files therefore ends up empty.
     """
 
     def __init__(self, stage_root: str, codec: str = "snappy"):
         self.root = stage_root.rstrip("/")
         self.codec = codec
-        self._made: set[tuple[str, str]] = set()
+        self._runs: list[int] = []
 
     def stage(self, files: DataFrame, folders: list[str] | DataFrame | None = None) -> DataFrame:
         """Stage the requested folders' JSON files as Avro; one report row per selected file."""
@@ -74,52 +88,50 @@ class FolderStage:
         checkpoint_root(spark)
         folders = folder_frame(spark, folders)
         report = stage_report(files, folders).checkpoint(eager=True)
-        file_id = F.xxhash64("folder", "file_name").cast("string")
-        staged = report.where(F.col("outcome") == "ok").select("folder", "file_name", "staged_name", "records",
-                                                               file_id.alias("file_id"))
-        # One short row per file to move: the list of names, not the data.
-        todo = staged.collect()
-        if todo:
-            rows = (ld.file_elements(files, folders)
-                    .join(staged.select("folder", "file_name"), ["folder", "file_name"], "left_semi")
-                    .select(file_id.alias("file_id"), *sale_columns(F.col("value"))))
-            self._write(spark, rows, todo)
-        self._remove_gone(report, folders, {(r["folder"], r["staged_name"]) for r in todo})
+        staged = report.where(F.col("outcome") == "ok").select("folder", "file_name", "staged_name", "records")
+        filled, empty = staged.agg(F.count_if(F.col("records") > 0), F.count_if(F.col("records") == 0)).first()
+        if filled or empty:
+            self._write(files, folders, staged, filled > 0, empty > 0)
+        held = current_files(spark, self.root).select("folder").distinct()
+        asked = held if folders is None else held.join(folders.select("folder"), "folder", "left_semi")
+        emptied = asked.join(report.select("folder"), "folder", "left_anti").select(
+            "folder", F.lit(None).cast("string").alias("staged_name"), F.lit(0).cast("bigint").alias("records"))
+        run = run_log.append(staged.select("folder", "staged_name", "records").unionByName(emptied), f"{self.root}/_manifest")
+        self._remove_gone(spark)
+        self._runs.append(run)
         return report.select(*REPORT_COLUMNS)
 
-    def _write(self, spark: SparkSession, rows: DataFrame, todo: list) -> None:
-        scratch = f"{self.root}/_staging-{uuid.uuid4().hex}"
-        written = {}
-        if any(r["records"] > 0 for r in todo):
-            (rows.repartition("file_id").write.format(AVRO_FORMAT).mode("overwrite")
-             .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", self.codec).option("maxRecordsPerFile", "0")
-             .partitionBy("file_id").save(f"{scratch}/files"))
-            written = {r.file_id: r.path for r in partition_files(spark, f"{scratch}/files", "file_id string")}
-        empty = None
-        if any(r["records"] == 0 for r in todo):
-            (spark.createDataFrame([], SALE_SCHEMA).coalesce(1).write.format(AVRO_FORMAT)
-             .option("avroSchema", SALE_AVRO_SCHEMA).option("compression", self.codec).save(f"{scratch}/empty"))
-            empty = data_files(spark, f"{scratch}/empty")[0]
-        moves, copies = [], []
-        for r in todo:
-            target = f"{self.root}/{r['folder']}/{r['staged_name']}"
-            if r["file_id"] in written:
-                moves.append((written[r["file_id"]], target))
-            else:
-                copies.append(target)
-        replace_files(spark, moves)
-        for target in copies:
-            copy_file(spark, empty, target)
+    def _write(self, files: DataFrame, folders: DataFrame | None, staged: DataFrame, filled: bool, empty: bool) -> None:
+        """Write one Avro file per row of ``staged`` and move each onto its name."""
+        spark = files.sparkSession
+        root = full_path(spark, self.root)
+        scratch = f"{root}/_staging-{uuid.uuid4().hex}"
+        file_id = F.sha1(F.concat_ws("/", "folder", "file_name")).alias("file_id")
+        target = F.concat_ws("/", F.lit(root), "folder", "staged_name").alias("target")
+
+        def write(rows: DataFrame, path: str, *partitions: str) -> None:
+            (rows.write.format(AVRO_FORMAT).option("avroSchema", SALE_AVRO_SCHEMA).option("compression", self.codec)
+             .option("maxRecordsPerFile", "0").partitionBy(*partitions).save(path))
+
+        if filled:
+            rows = (ld.file_elements(files, folders).join(staged.select("folder", "file_name"), ["folder", "file_name"], "left_semi")
+                    .select(file_id, *sale_columns(F.col("value"))))
+            write(rows.repartition("file_id"), f"{scratch}/files", "file_id")
+            written = written_files(spark, f"{scratch}/files", "file_id string").withColumnRenamed("path", "source")
+            move_files(staged.select(file_id, target).join(written, "file_id").select("source", "target", F.lit(False).alias("keep")))
+        if empty:
+            write(spark.createDataFrame([], SALE_SCHEMA).coalesce(1), f"{scratch}/empty")
+            source = written_files(spark, f"{scratch}/empty").first()["path"]
+            move_files(staged.where("records = 0").select(F.lit(source).alias("source"), target, F.lit(True).alias("keep")))
         remove_own_folder(spark, scratch)
 
-    def _remove_gone(self, report: DataFrame, folders: DataFrame | None, current: set[tuple[str, str]]) -> None:
-        gone = self._made - current
-        if gone:
-            kept = {r.folder for r in report.where(F.col("outcome") == "failed").select("folder").distinct().collect()}
-            asked = None if folders is None else {r.folder for r in folders.select("folder").distinct().collect()}
-            gone = {(f, n) for f, n in gone if f not in kept and (asked is None or f in asked)}
-            remove_own_files(report.sparkSession, [f"{self.root}/{f}/{n}" for f, n in sorted(gone)])
-        self._made = (self._made - gone) | current
+    def _remove_gone(self, spark: SparkSession) -> None:
+        """Delete what earlier stagings of this run wrote and no folder consists of any more."""
+        if not self._runs:
+            return
+        made = _manifest(spark, self.root).where(F.col("run").isin(self._runs) & F.col("staged_name").isNotNull())
+        gone = made.select("folder", "staged_name").distinct().join(current_files(spark, self.root), ["folder", "staged_name"], "left_anti")
+        remove_own_files(gone.select(F.concat_ws("/", F.lit(full_path(spark, self.root)), "folder", "staged_name").alias("target")))
 
 
 def stage_avro(files: DataFrame, stage_root: str, folders: list[str] | DataFrame | None = None,
@@ -128,26 +140,23 @@ def stage_avro(files: DataFrame, stage_root: str, folders: list[str] | DataFrame
     return FolderStage(stage_root, codec).stage(files, folders)
 
 
-def staged_files(spark: SparkSession, stage_root: str) -> DataFrame:
-    """(folder, staged_name, records) of every Avro file under ``stage_root``, files without records included."""
-    if not path_exists(spark, stage_root):
-        return spark.createDataFrame([], "folder string, staged_name string, records bigint")
-    avro = {"recursiveFileLookup": "true", "pathGlobFilter": "*.avro"}
-    parts = F.split("path", "/")
-    listed = (spark.read.format("binaryFile").options(**avro).load(stage_root)
-              .select(F.array_join(F.slice(parts, -5, 4), "/").alias("folder"),
-                      F.element_at(parts, -1).alias("staged_name"), F.col("_metadata.file_path").alias("file")))
-    counts = (spark.read.format(AVRO_FORMAT).schema(SALE_SCHEMA).options(**avro).load(stage_root)
-              .groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("records")))
-    return (listed.join(counts, "file", "left")
-            .select("folder", "staged_name", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
+def read_staged_folders(spark: SparkSession, stage_root: str) -> DataFrame:
+    """(path, folder, staged_name, client, purchase_date, product, price) of every record staged at present."""
+    parts = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
+    rows = (spark.read.format(AVRO_FORMAT).schema(SALE_SCHEMA).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.avro").load(stage_root).select(F.col("_metadata.file_path").alias("path"), *STRING_FIELDS, "price")
+            .select("path", F.array_join(F.slice(parts, -5, 4), "/").alias("folder"), F.element_at(parts, -1).alias("staged_name"),
+                    *STRING_FIELDS, "price"))
+    return rows.join(current_files(spark, stage_root).select("folder", "staged_name"), ["folder", "staged_name"], "left_semi")
 
 
-def read_staged_folders(spark: SparkSession, stage_root: str) -> DataFrame:
-    """(path, client, purchase_date, product, price) of every staged Avro file under ``stage_root``."""
-    return (spark.read.format(AVRO_FORMAT).schema(SALE_SCHEMA).option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.avro").load(stage_root)
-            .select(F.input_file_name().alias("path"), *STRING_FIELDS, "price"))
+def staged_files(spark: SparkSession, stage_root: str) -> DataFrame:
+    """(folder, staged_name, records) of every Avro file staged at present, as counted in the files themselves."""
+    current = current_files(spark, stage_root).select("folder", "staged_name")
+    if current.isEmpty():
+        return current.withColumn("records", F.lit(0).cast("bigint"))
+    counts = read_staged_folders(spark, stage_root).groupBy("folder", "staged_name").agg(F.count("*").alias("records"))
+    return current.join(counts, ["folder", "staged_name"], "left").select("folder", "staged_name", F.coalesce("records", F.lit(0)).alias("records"))
 
 
 # The conversion stated in SQL over the file table: folder faults and records per file.

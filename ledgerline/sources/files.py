@@ -1,11 +1,19 @@
-"""File-system helpers on Hadoop's FileSystem API, usable with any supported URI."""
+"""File-system helpers: listings by Hadoop's FileSystem API or Spark, and files moved by Spark tasks.
+
+Tasks reach the files through pyarrow, which knows local, HDFS, S3, GCS and Azure addresses.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+import posixpath
+import re
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -20,9 +28,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def day_folders(spark: SparkSession, root: str, start: dt.date | None, end: dt.date | None) -> list[str]:
-    """The ``ds=<yyyy-mm-dd>`` folders directly in ``root`` for days in ``[start, end)``.
+    """Path patterns of the ``feed=<feed>/ds=<yyyy-mm-dd>`` folders in ``root`` for days in ``[start, end)``.
 
-    A reader given only these lists no other day's folders. Without a bound on the range
+    A reader given only these lists no other day's files. Without a bound on the range
     the answer is ``root`` itself, and an empty list if there is nothing to read.
     """
     fs, p = _fs_path(spark, root)
@@ -30,9 +38,10 @@ def day_folders(spark: SparkSession, root: str, start: dt.date | None, end: dt.d
         return []
     if start is None and end is None:
         return [root]
-    first, last = str(start or ""), str(end or "9999-99-99")
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return [f"{root.rstrip('/')}/{n}" for n in names if n.startswith("ds=") and first <= n[3:] < last]
+    base, first, last = root.rstrip("/"), str(start or ""), str(end or "9999-99-99")
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/feed=*/ds=*")) or []
+    days = {s.getPath().getName() for s in found}
+    return [f"{base}/feed=*/{day}" for day in sorted(days) if first <= day[3:] < last]
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
@@ -41,78 +50,90 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     fs.delete(p, True)
 
 
-def remove_own_files(spark: SparkSession, files: list[str], threads: int = 16) -> None:
-    """Delete single files that the calling job wrote in the same run."""
-    if not files:
-        return
-    fs, _ = _fs_path(spark, files[0])
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(lambda f: fs.delete(hpath(f), False), files))
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system, as tasks need it."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toString()
 
 
-def replace_files(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
-    """Move many ``(source, target)`` files, replacing targets, with parallel file-system calls.
+def written_files(spark: SparkSession, root: str, schema: str = "") -> DataFrame:
+    """(path, <partition columns>) of every data file under ``root``, listed by Spark.
 
-    Moves are metadata operations on most file systems; the file system and
-    rename options are looked up once, and the moves run from a thread pool
-    so a publish of many days does not wait on each call in turn.
+    ``schema`` names the partition columns, e.g. ``"feed string, ds date"``. The ``binaryFile`` reader
+    lists folders in parallel and, with only the path selected, never reads file contents.
     """
-    if not moves:
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path
-    first = hpath(moves[0][1])
-    fs = first.getFileSystem(conf)
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(first.toUri(), conf)
-    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    parents = sorted({t.rsplit("/", 1)[0] for _, t in moves})
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(lambda d: fs.mkdirs(hpath(d)), parents))
-        list(pool.map(lambda m: fc.rename(hpath(m[0]), hpath(m[1]), opts), moves))
-
-
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file onto ``target``, replacing a file already there."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_fs, src = _fs_path(spark, source)
-    dst_fs, dst = _fs_path(spark, target)
-    dst_fs.mkdirs(dst.getParent())
-    jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src, dst_fs, dst, False, True, conf)
+    columns = [c.strip().split(" ")[0] for c in schema.split(",") if c]
+    known = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.read.format("binaryFile").schema(", ".join(filter(None, [known, schema]))).load(root).select("path", *columns)
 
 
-def data_files(spark: SparkSession, root: str) -> list[str]:
-    """Every data file under ``root`` (names starting with '_' or '.' skipped), from one recursive listing.
+def _place(path: str) -> tuple[pa.fs.FileSystem, str]:
+    """The file system of a path as Hadoop writes it, ``file:/a b`` for one, and the path on it."""
+    from pyarrow import fs
+    scheme, host, name = re.fullmatch(r"(?:([a-z][\w+.-]*):)?(?://([^/]*))?(/.*)", path, re.DOTALL).groups(default="")
+    return fs.FileSystem.from_uri(f"{scheme or 'file'}://{host}{quote(name)}")
 
-    Meant for small folders; :func:`partition_files` lists large outputs with Spark.
-    """
-    fs, p = _fs_path(spark, root)
-    if not fs.exists(p):
-        return []
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        path = it.next().getPath()
-        if not path.getName().startswith(("_", ".")):
-            out.append(path.toString())
-    return out
 
+def _checksum(path: str) -> str:
+    """Where Hadoop keeps the checksum of a local file."""
+    folder, name = posixpath.split(path)
+    return f"{folder}/.{name}.crc"
 
-def partition_files(spark: SparkSession, root: str, schema: str) -> list:
-    """(path, <partition columns>) of the one data file of each partition of an output, listed by Spark.
 
-    ``schema`` names the partition columns, e.g. ``"feed string, ds date"``.
-    The ``binaryFile`` reader lists the folders in parallel and, with only
-    the path selected, never reads file contents.
+def _move(row: dict) -> None:
+    """Put one file in its place. If an earlier attempt has done it, nothing is left to do."""
+    from pyarrow import fs
+    store, source = _place(row["source"])
+    target = _place(row["target"])[1]
+    held = store.get_file_info(source).type == fs.FileType.File
+    if not held:
+        if store.get_file_info(target).type != fs.FileType.File:
+            raise FileNotFoundError(f"neither {source} nor {target} exists")
+        return
+    store.create_dir(posixpath.dirname(target), recursive=True)
+    pairs = [(source, target)]
+    if isinstance(store, fs.LocalFileSystem) and store.get_file_info(_checksum(source)).type == fs.FileType.File:
+        pairs.insert(0, (_checksum(source), _checksum(target)))
+    for a, b in pairs:
+        if row["keep"]:
+            store.copy_file(a, b)
+            continue
+        try:
+            store.move(a, b)
+        except OSError:  # some stores don't move onto a file
+            store.delete_file(b)
+            store.move(a, b)
+
+
+def _delete(row: dict) -> None:
+    from pyarrow import fs
+    store, path = _place(row["target"])
+    for name in (path, _checksum(path)):
+        if store.get_file_info(name).type == fs.FileType.File:
+            store.delete_file(name)
+
+
+def _each(files: DataFrame, act: Callable[[dict], None]) -> int:
+    """Let Spark tasks ``act`` on each row; only their number reaches the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                act(row)
+            yield pa.RecordBatch.from_pydict({"done": [len(batch)]})
+
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "target")
+    return spread.mapInArrow(run, "done long").agg(F.sum("done")).first()[0] or 0
+
+
+def move_files(files: DataFrame) -> int:
+    """Move each ``source`` onto its ``target``, replacing a file there; copy it where ``keep`` is true.
+
+    Both are full paths on one file system, and each target comes once. A task that is run again
+    leaves what is in place. Returns the number of files.
     """
-    df = (spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, "
-                                                  "content binary, " + schema).load(root))
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    files = df.select("path", *cols).collect()
-    if len({f[1:] for f in files}) < len(files):
-        raise ValueError(f"a partition under {root} has more than one file")
-    return files
+    return _each(files.select("source", "target", "keep"), _move)
+
+
+def remove_own_files(files: DataFrame) -> int:
+    """Delete each ``target``, a file that the calling job wrote in the same run. Returns their number."""
+    return _each(files.select("target"), _delete)

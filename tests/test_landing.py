@@ -8,12 +8,14 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from brute import valid_sale
 from helpers import duck, norm
 from ledgerline.operators import landing as ld
 from ledgerline.plans import landing_stage as ls
+from ledgerline.sources.files import move_files
 from ledgerline.streaming import landing_stream as lstream
 from test_pages import rec
 
@@ -102,19 +104,16 @@ def test_restage_removes_files_of_gone_sources(spark, out_dir):
                   (f"{B[:-1]}5/sales_2024-03-05_late.json", _t(5, 2), "[7]"),
                   (f"{B[:-1]}6/sales_2024-03-06_late.json", _t(6, 2), json.dumps([rec()]))]
     files = odd_files(spark, extra=late_fault)
-    # A file of another run, made up here: it has no source and stays.
-    os.makedirs(f"{root}/{A}")
-    ls.stage_avro(files.where(F.col("path").endswith("returns_2024-03-01.json")), f"{out_dir}/other")
+    # Another run staged a file here, whose source has gone since.
+    ls.stage_avro(spark.createDataFrame([(f"{A}/other_run.json", _t(1, 1), 0, json.dumps([rec()] * 5))], FILE_SCHEMA), root)
     other = f"{root}/{A}/other_run.avro"
-    with open(f"{out_dir}/other/{A}/returns_2024-03-01.avro", "rb") as src, open(other, "wb") as dst:
-        dst.write(src.read())
 
     def held():
         return {(r.folder, r.staged_name): r.records for r in ls.staged_files(spark, root).collect()}
 
     stage = ls.FolderStage(root)
     stage.stage(files)
-    first = {(A, "sales_2024-03-01.avro"): 2, (A, "returns_2024-03-01.avro"): 0, (A, "other_run.avro"): 0}
+    first = {(A, "sales_2024-03-01.avro"): 2, (A, "returns_2024-03-01.avro"): 0}
     gone = {(A, "sales_2024-03-01_late.avro"): 1, (f"{B[:-1]}6", "sales_2024-03-06_late.avro"): 1}
     assert held() == first | gone
     remaining = files.where(~F.col("path").endswith("_late.json"))
@@ -122,9 +121,32 @@ def test_restage_removes_files_of_gone_sources(spark, out_dir):
     assert held() == first | gone
     stage.stage(remaining)
     assert held() == first | {(f"{B[:-1]}5", "sales_2024-03-05.avro"): 1}
-    # With no source left at all, only the other run's file remains.
+    assert not os.path.exists(f"{root}/{A}/sales_2024-03-01_late.avro")
+    # With no source left at all nothing counts, and only the other run's file is left in place.
     stage.stage(files.limit(0))
-    assert held() == {(A, "other_run.avro"): 0}
+    assert held() == {} and ls.read_staged_folders(spark, root).count() == 0
+    assert os.path.isfile(other) and not os.path.exists(f"{root}/{A}/sales_2024-03-01.avro")
+
+
+def test_staged_data_is_replaced_across_runs(spark, out_dir):
+    files, root = odd_files(spark), f"{out_dir}/stage"
+    ls.stage_avro(files, root)
+    ls.stage_avro(files.where(~F.col("path").endswith("_late.json")), root)
+    assert {r.staged_name: r.records for r in ls.staged_files(spark, root).collect()} == {"sales_2024-03-01.avro": 2, "returns_2024-03-01.avro": 0}
+    assert ls.read_staged_folders(spark, root).count() == 2
+    assert os.path.isfile(f"{root}/{A}/sales_2024-03-01_late.avro")
+
+
+def test_moves_are_safe_to_repeat(spark, out_dir):
+    for name in ("a", "b"):
+        with open(f"{out_dir}/{name}", "w", encoding="utf-8") as file:
+            file.write(name)
+    moves = spark.createDataFrame([(f"{out_dir}/a", f"{out_dir}/new/x y%20+", False), (f"{out_dir}/b", f"{out_dir}/new/b", True)],
+                                  "source string, target string, keep boolean")
+    assert [move_files(moves) for _ in range(2)] == [2, 2]
+    assert sorted(os.listdir(f"{out_dir}/new")) == ["b", "x y%20+"] and os.listdir(out_dir).count("a") == 0
+    with pytest.raises(Exception, match="neither"):
+        move_files(moves.withColumn("target", F.lit(f"{out_dir}/none")))
 
 
 def test_stage_matches_python_rules(spark, sf_small, out_dir):
