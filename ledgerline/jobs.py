@@ -16,11 +16,13 @@ from ledgerline.operators import landing as ld
 from ledgerline.operators import pages as pg
 from ledgerline.operators import rental_checks as rc
 from ledgerline.operators import rentals as rt
+from ledgerline.plans import api_backfill
 from ledgerline.plans import csv_publish as cp
 from ledgerline.plans import landing_stage as ls
 from ledgerline.plans import raw_zone as rz
 from ledgerline.plans import staging as st
 from ledgerline.session import checkpoint_root, job_folder
+from ledgerline.sources.landing import read_landing_files
 from ledgerline.sources.rest_pages import read_sales_api
 from ledgerline.sources.tables import read_table
 
@@ -137,6 +139,15 @@ def sales_stage_avro(spark: SparkSession, tables_dir: str, folders: list[str] |
     return ls.stage_avro(files, _root(spark, stage_root, "stage"), folders)
 
 
+def sales_stage_folder(spark: SparkSession, source: str, stage_root: str, folders: list[str] | None = None) -> DataFrame:
+    """Stage the JSON files of a real tree ``<source>/<outlet>/<day>/`` as Avro; per-file report.
+
+    ``folders`` restricts it to some ``landing/sales/<outlet>/<day>``, as the report names them.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return ls.stage_avro(read_landing_files(spark, source), stage_root, folders)
+
+
 # ---------------------------------------------------------------- raw landing zone
 
 def _root(spark: SparkSession, root: str | None, job: str) -> str:
@@ -258,3 +269,10 @@ def sales_api_extract(spark: SparkSession, url: str, feeds: list[str], start: st
     checkpoint_root(spark)
     pages = read_sales_api(spark, url, feeds, start, end, **options).checkpoint(eager=True)
     return rz.extract_raw(pages, start, end, raw_root)
+
+
+def sales_api_backfill(spark: SparkSession, url: str, feeds: list[str], start: str, end: str, root: str, target_root: str,
+                       **options: str) -> DataFrame:
+    """Fetch ``[start, end)`` for the feeds from the live paged API into raw, staged and published data; per-day report."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return api_backfill.load_replies(read_sales_api(spark, url, feeds, start, end, **options), start, end, root, target_root)

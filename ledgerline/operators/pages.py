@@ -37,8 +37,20 @@ def pages_in_range(pages: DataFrame, start: str | dt.date | None = None,
     return pages.where(in_range(F.col("ds"), s, e))
 
 
+def page_flags(pages: DataFrame) -> DataFrame:
+    """What decisions need of each page row: (feed, ds, page, status, n, invalid, others), without its body."""
+    others = F.size(F.filter(json_array("body"), lambda x: ~is_object(x)))
+    return pages.select(*PAGE_KEY, "status", element_count("body").cast("long").alias("n"), invalid_count("body").cast("long").alias("invalid"),
+                        others.cast("long").alias("others"))
+
+
 def day_decisions(pages: DataFrame) -> DataFrame:
-    """Per shop-day: stop page, pages read, faulty pages, element count and flags.
+    """:func:`decide` for page rows with their bodies."""
+    return decide(page_flags(pages))
+
+
+def decide(flags: DataFrame) -> DataFrame:
+    """Per shop-day: stop page, pages read, faulty pages, element count and flags, from :func:`page_flags`.
 
     ``complete`` is true once the stop page and every page below it are
     present, so no later page row can change the day's decision (rows equal
@@ -49,10 +61,7 @@ def day_decisions(pages: DataFrame) -> DataFrame:
     Unused columns are pruned by the optimizer, so callers that
     only need the outcome never evaluate the record checks.
     """
-    others = F.size(F.filter(json_array("body"), lambda x: ~is_object(x)))
-    per_page = (pages.select(*PAGE_KEY, "status", element_count("body").alias("n"), invalid_count("body").alias("invalid"),
-                             others.alias("others"))
-                .groupBy(*PAGE_KEY).agg(*[F.min(c).alias(c) for c in ("status", "n", "invalid", "others")], F.count("*").alias("copies")))
+    per_page = flags.groupBy(*PAGE_KEY).agg(*[F.min(c).alias(c) for c in ("status", "n", "invalid", "others")], F.count("*").alias("copies"))
     stops = per_page.groupBy(*DAY_KEY).agg(
         F.min(F.when(F.col("status") == 404, F.col("page"))).alias("stop_page"), (F.max("copies") > 1).alias("repeats"))
     below = (per_page.join(stops, DAY_KEY)

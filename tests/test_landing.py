@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from brute import valid_sale
 from helpers import duck, norm
+from ledgerline import jobs
 from ledgerline.operators import landing as ld
 from ledgerline.plans import landing_stage as ls
 from ledgerline.sources.files import move_files
@@ -213,3 +214,19 @@ def test_schema_check_matches_sql(spark):
     assert norm(got) == norm(con.execute(ld.SCHEMA_CHECK_SQL).fetchall())
     assert {r.fault for r in got if r.folder == d} == {"null", "missing", "wrong_type", "out_of_range", "not_object"}
     assert norm(ld.typed_records(files).collect()) == norm(con.execute(ld.TYPED_RECORDS_SQL).fetchall())
+
+
+def test_stage_a_real_folder(spark, out_dir):
+    """Made-up files in a real tree: records, an empty array, a decoy and a broken one."""
+    texts = {"o 1/2024-03-01/sales.json": json.dumps([rec(), rec()]), "o 1/2024-03-01/none.json": "[]", "o 1/2024-03-01/readme.txt": "x",
+             "o2/2024-03-01/sales.json": "[{"}
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(f"{out_dir}/in/{name}"), exist_ok=True)
+        with open(f"{out_dir}/in/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    report = jobs.sales_stage_folder(spark, f"{out_dir}/in", f"{out_dir}/out").collect()
+    assert {(r.folder, r.staged_name, r.records, r.outcome) for r in report} == {
+        ("landing/sales/o 1/2024-03-01", "sales.avro", 2, "ok"), ("landing/sales/o 1/2024-03-01", "none.avro", 0, "ok"),
+        ("landing/sales/o2/2024-03-01", "sales.avro", None, "failed")}
+    assert {(r.folder, r.staged_name, r.records) for r in ls.staged_files(spark, f"{out_dir}/out").collect()} == {
+        ("landing/sales/o 1/2024-03-01", "sales.avro", 2), ("landing/sales/o 1/2024-03-01", "none.avro", 0)}
