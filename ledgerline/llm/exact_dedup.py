@@ -75,7 +75,8 @@ def exact_duplicates(docs: DataFrame, is_new: Column | None = None) -> DataFrame
 
     Returns a row per row of ``docs``: (doc_id, keep_id, group_size, kept,
     text_sha256, text_key). Of equal texts the one with most code points stays, then
-    the smallest doc_id; null ids come last. A null text equals an empty one.
+    the smallest doc_id, which may be a number or a text; null ids come last. A null text equals an empty one;
+    an empty table gives no rows.
     Rows that repeat id and text count in ``group_size`` and share their verdict.
 
     ``is_new`` tells the rows of the new batch from those of the snapshot; without it
@@ -83,26 +84,26 @@ def exact_duplicates(docs: DataFrame, is_new: Column | None = None) -> DataFrame
     """
     spark = docs.sparkSession
     is_new = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1 if is_new is None else is_new
-    # max() takes the largest struct: most characters, then a named document, then the smallest id.
-    best = F.struct(F.char_length(F.coalesce("text", F.lit(""))).alias("chars"), F.col("doc_id").isNotNull().alias("named"),
-                    (-F.col("doc_id")).alias("minus_id"), text_key().alias("text_key"))
+    # min() takes the smallest struct: most characters, then a document with an id, then the smallest id.
+    best = F.struct((-F.char_length(F.coalesce("text", F.lit("")))).alias("minus_chars"), F.col("doc_id").isNull().alias("nameless"),
+                    F.col("doc_id").alias("doc_id"), text_key().alias("text_key"))
     keys = stored(docs.select("doc_id", text_key().alias("text_key"), F.unhex(F.sha2(_content(), 256)).alias("digest"),
                               best.alias("best"), F.coalesce(is_new, F.lit(False)).alias("is_new")), "content-keys")
-    groups = stored(keys.groupBy("digest", "is_new").agg(F.count("*").alias("size"), F.max("best").alias("best")),
+    groups = stored(keys.groupBy("digest", "is_new").agg(F.count("*").alias("size"), F.min("best").alias("best")),
                     "content-groups")
     snapshot, batch = groups.where("not is_new"), groups.where("is_new")
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-groups.count() // BUCKET_ROWS))
     positives = stored(screen(batch, seal(snapshot, buckets), buckets), "filter-positives")
     matches = stored(groups.join(small(positives), "digest", "left_semi")
-                     .select("digest", "is_new", (-F.col("best.minus_id")).alias("doc_id"), "best.text_key"), "bucket-matches")
+                     .select("digest", "is_new", F.col("best.doc_id").alias("doc_id"), "best.text_key"), "bucket-matches")
     same = small(stored(_same_bytes(docs, matches), "same-texts"))
     merged = (groups.join(same, "digest", "left_semi").groupBy("digest")
-              .agg(F.sum("size").alias("size"), F.max("best").alias("best"))
+              .agg(F.sum("size").alias("size"), F.min("best").alias("best"))
               .select("digest", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_new"), "size", "best"))
     groups = groups.join(same, "digest", "left_anti").unionByName(merged)
     return (keys.drop("best").join(groups, ["digest", "is_new"])
-            .select("doc_id", (-F.col("best.minus_id")).alias("keep_id"), F.col("size").alias("group_size"),
-                    (F.col("doc_id").eqNullSafe(-F.col("best.minus_id"))
+            .select("doc_id", F.col("best.doc_id").alias("keep_id"), F.col("size").alias("group_size"),
+                    (F.col("doc_id").eqNullSafe(F.col("best.doc_id"))
                      & (F.col("text_key") == F.col("best.text_key"))).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256"), "text_key"))
 

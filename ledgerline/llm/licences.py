@@ -18,10 +18,12 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
                    "Released under the Apache License 2.0", "Apache License 2.0", "Apache 2.0"),
     "mit": ("Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-            "This project is available under the MIT license", "MIT License", "under the MIT"),
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+            "This project is available under the MIT license", "MIT License"),
     "bsd": ("Released under the BSD License.", "Licensed under the BSD 3-Clause License.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "BSD License", "under the BSD", "BSD 2-Clause"),
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+            "BSD License", "BSD 2-Clause"),
     "gpl": ("This work is licensed under the GNU General Public License, version 3.",
             "Licensed under the GNU General Public License, version 2.", "Released under the GPL version 3",
             "it under the terms of the GNU General Public License as published by the Free Software Foundation",
@@ -60,7 +62,8 @@ IDENTIFIERS: dict[str, tuple[str, ...]] = {"apache-2.0": ("apache-2.0",), "bsd":
     for family, versions in {"gpl": ("2.0", "3.0"), "lgpl": ("2.1", "3.0"), "agpl": ("3.0",)}.items()}
 TEMPLATES = {family: notices + IDENTIFIERS.get(family, ()) for family, notices in TEMPLATES.items()}
 
-#: Words and word pairs that name a family. A template with a name is only found where one stands.
+#: Words and word pairs that name a family. A template with a name is only found where one stands;
+#: a name by itself counts in a heading or beside words that grant a licence.
 NAMES: dict[str, frozenset[str]] = {family: frozenset(names + IDENTIFIERS.get(family, ())) for family, names in {
     "apache-2.0": ("apache license", "apache 2.0"), "mit": ("mit",), "bsd": ("bsd",),
     "gpl": ("gnu general", "gpl", "gplv2", "gplv3"), "lgpl": ("lesser general", "lgpl", "lgplv3"),
@@ -79,7 +82,17 @@ NAMELESS = ("licensed under", "released under the license", "distributed under t
 NOT_NOTICES = ("Drivers must renew their license every ten years.", "The general public may use the source of the river.",
                "All rights reserved.", "He was permitted to use the software without a copy of the manual.",
                "The work was released in version 2.0 under a new name.", "A licence fee is due for each person.",
-               "This project is available to the public.", "The terms were published by the foundation.")
+               "This project is available to the public.", "The terms were published by the foundation.",
+               "She taught physics at MIT for a decade.", "The MIT team released its robot to the public.", "MIT is a university near the river.",
+               "BSD was first written at a university.", "The BSD conference is held in spring.", "The ISC meets twice a year.",
+               "The Apache helicopter flew under the bridge.", "Mozilla opened a public office.", "An eclipse is a public event.")
+
+#: Word pairs that grant a licence, what may stand between a name and its grant, and what a heading holds besides names.
+GRANTS = frozenset(f"{verb} under" for verb in ("licensed", "dual-licensed", "released", "distributed", "available", "provided", "published", "covered", "offered")
+                   ) | {"covered by", "governed by", "terms of", "subject to", "dedicated to"}
+LICENCE = frozenset(("license", "licence", "licenses", "licences"))
+JOINING = frozenset(("or", "and", "under"))
+HEADING = LICENCE | JOINING | {"the", "version", "v2", "v3", "public", "general", "gnu", "1.0", "2.0", "3.0", "4.0", "2", "3", "new", "modified"}
 
 _SPDX = re.compile(r"SPDX-License-Identifier:\s*(\(*[\w.+:-]+\)*(?:\s+(?:OR|AND|WITH)\s+\(*[\w.+:-]+\)*)*)", re.IGNORECASE)
 _WORD = re.compile(r"[^\W_]+(?:[.+-][^\W_]+)*")
@@ -148,7 +161,7 @@ def fit(plain: list[str], rounds: int = 400, copies: int = 60, false_alarms: flo
     unless that would lose more than a hundredth of its notices, which templates confirm anyway.
     """
     rng = np.random.default_rng(seed)
-    plain_words = [w[:20] for t in [*plain, *NOT_NOTICES * 20] if (w := _words(t))]
+    plain_words = [w for t in [*plain, *NOT_NOTICES * 20] if (w := _words(t))]
     classes = {**TEMPLATES, UNKNOWN: NAMELESS}
     rows, truth = [], []
     for c, (family, notices) in enumerate(classes.items()):
@@ -184,31 +197,77 @@ def fit(plain: list[str], rounds: int = 400, copies: int = 60, false_alarms: flo
     return LicenceModel(grams, weights, bias, np.array(least), tuple(classes))
 
 
-_GRAMS = {family: [set(_grams(_words(t))) for t in notices] for family, notices in {**TEMPLATES, UNKNOWN: NAMELESS}.items()}
-
-
-def _confirmed(here: set[str], family: str) -> float:
-    """Largest share of a template's n-grams that are ``here``, with the family's name if the template has it."""
+#: Templates long enough to be told by their n-grams.
+_GRAMS = {family: [set(_grams(words)) for t in notices if len(words := _words(t)) >= 5 or family == UNKNOWN]
+          for family, notices in {**TEMPLATES, UNKNOWN: NAMELESS}.items()}
+_NAME_WORDS = frozenset(w for names in NAMES.values() for name in names for w in name.split())
+
+
+def _named(words: list[str], lines: list[int], family: str, granted: bool) -> int | None:
+    """Where a window names the family as the licence granted, or in a heading."""
+    for k, word in enumerate(words):
+        pair = f"{word} {words[k + 1]}" if k + 1 < len(words) else ""
+        wide = pair in NAMES[family]
+        if not wide and word not in NAMES[family]:
+            continue
+        before, after = words[max(k - 2, 0):k], words[k + 1 + wide:k + 2 + wide]
+        linked = wide or after[:1] == ["or"] or bool(LICENCE.intersection(after)) or bool(before) and (
+            before[-1] in JOINING or before == ["under", "the"])
+        if granted and linked:
+            return k
+        line = {w for w, n in zip(words, lines, strict=True) if n == lines[k]}
+        if line <= HEADING | _NAME_WORDS and (line & LICENCE or line <= _NAME_WORDS):
+            return k
+    return None
+
+
+def _confirmed(words: list[str], lines: list[int], here: set[str], family: str, similar: float) -> tuple[float, int, bool]:
+    """(similarity, place, named) of the template that a window is most like; similarity 0 if none is like it enough."""
     names = NAMES.get(family, frozenset())
-    return max(len(here & g) / len(g) if names & here or not names & g else 0.0 for g in _GRAMS[family])
+    if names & here:
+        place = _named(words, lines, family, bool(GRANTS & here))
+        if place is not None:
+            return 1.0, place, True
+    best = max(_GRAMS[family], key=lambda g: len(here & g) / len(g) if names & here or not names & g else 0.0)
+    likeness = len(here & best) / len(best) if names & here or not names & best else 0.0
+    if likeness < similar:
+        return 0.0, 0, False
+    return likeness, next((k for k, pair in enumerate(zip(words, words[1:])) if " ".join(pair) in best), 0), False
+
+
+def _paragraphs(text: str) -> Iterator[tuple[list[str], list[int]]]:
+    """The words of each paragraph, up to a blank line, with the numbers of their lines."""
+    words, lines = [], []
+    for n, line in enumerate(text.split("\n")):
+        if line.strip():
+            found = _words(line)
+            words += found
+            lines += [n] * len(found)
+        elif words:
+            yield words, lines
+            words, lines = [], []
+    if words:
+        yield words, lines
 
 
 def licence_notices(docs: DataFrame, sample_docs: int = 2_000, similar: float = 0.7, window: int = 20) -> DataFrame:
-    """Licence notices in all paragraphs: (doc_id, paragraph, family, probability, similarity).
-
-    A paragraph is a line, numbered from 0; long ones are read in overlapping
-    windows of words. Every family counts to which the classifier gives at least its
-    calibrated probability and of which a template shares ``similar`` of its n-grams with the
-    window, so a dual notice gives two; each family comes once per paragraph. SPDX tags count as
-    they stand. A paragraph that is like a notice but has no family comes as "unknown". Plain texts
-    to train against are paragraphs without "licen" from at most ``sample_docs`` documents,
-    chosen by a hash of their id. Null and empty texts have no notices;
-    repeated rows give theirs each.
+    """Licence notices of all texts: (doc_id, line, family, probability, similarity).
+
+    Paragraphs, which end at a blank line, are read in overlapping windows of words, so a notice may be
+    wrapped over lines; ``line`` is that of the licence's name, or else of the notice's first words,
+    numbered from 0. Every family counts to which the classifier gives at least its calibrated
+    probability and that the window confirms: it grants the family by name, or shares ``similar`` of a
+    template's n-grams. A dual notice gives two rows; one found in several windows comes
+    once. SPDX tags count as they stand. A paragraph that is like a notice but has no family comes as
+    "unknown". Plain texts to train against are windows of lines without "licen", one of each, from at most
+    ``sample_docs`` documents, chosen by a hash of their id, and at most as many lines.
+    Null and empty texts have no notices; repeated rows give theirs each; an empty table gives none.
     """
     chosen = docs.where(F.col("text").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_docs)
-    sample = (docs.join(F.broadcast(chosen.distinct()), "doc_id").select(F.xxhash64("doc_id").alias("k"), F.explode(F.split("text", "\n")).alias("p"))
-              .where(~F.lower("p").contains("licen")).select(F.substring("p", 1, 400).alias("p"), F.xxhash64("k", "p").alias("k"))
-              .orderBy("k", "p").limit(sample_docs))
+    lines = (docs.join(F.broadcast(chosen.distinct()), "doc_id").select(F.xxhash64("doc_id").alias("k"), F.explode(F.split("text", "\n")).alias("p"))
+             .where(~F.lower("p").contains("licen")).select(F.split("p", " ").alias("w"), F.xxhash64("k", "p").alias("k")))
+    place = F.pmod("k", F.greatest(F.size("w") - window, F.lit(0)) + 1).cast("int") + 1
+    sample = lines.select("k", F.array_join(F.slice("w", place, window), " ").alias("p")).orderBy("k", "p").limit(sample_docs)
     model = fit([r.p for r in sample.collect()])
     step = window // 2
 
@@ -217,31 +276,40 @@ def licence_notices(docs: DataFrame, sample_docs: int = 2_000, similar: float =
             for a in range(0, len(batch), 500):
                 part, owners, windows, found = batch.slice(a, 500), [], [], {}
                 for i, text in enumerate(part.column("text").to_pylist()):
-                    for n, line in enumerate(text.split("\n")):
-                        words = _words(line)
-                        if "spdx" in line.lower():
-                            found |= {(i, n, family): (1.0, 1.0) for family in tagged(line)}
+                    if "spdx" in text.lower():
+                        found |= {(i, n, family): (1.0, 1.0) for n, line in enumerate(text.split("\n")) for family in tagged(line)}
+                    for k, (words, numbers) in enumerate(_paragraphs(text)):
                         for b in range(0, max(len(words) - window + step, 1), step):
-                            owners.append((i, n))
+                            owners.append((i, k, numbers[b:b + window]))
                             windows.append(words[b:b + window])
                 chances = model.probabilities(windows)
-                likely = chances >= model.least
-                for w in np.flatnonzero(likely.any(1)):
-                    here = set(_grams(windows[w]))
-                    for c in np.flatnonzero(likely[w]):
-                        likeness = _confirmed(here, model.families[c])
-                        if likeness >= similar:
-                            key = (*owners[w], model.families[c])
-                            found[key] = max(found.get(key, (0, 0)), (likeness, float(chances[w, c])))
-                known = {key[:2] for key in found if key[2] != UNKNOWN}
-                found = {key: v for key, v in found.items() if key[2] != UNKNOWN or key[:2] not in known}
+                likely, last, known, unknown = chances >= model.least, {}, {key[0] for key in found}, {}
+                for w in np.flatnonzero(likely.any(1)).tolist():
+                    (i, k, numbers), here = owners[w], set(_grams(windows[w]))
+                    for c in np.flatnonzero(likely[w]).tolist():
+                        family = model.families[c]
+                        likeness, place, named = _confirmed(windows[w], numbers, here, family, similar)
+                        if not likeness:
+                            continue
+                        again = not named and last.get((i, k, family), -3) >= w - 2  # the same notice, further on
+                        last[i, k, family] = w
+                        row = (likeness, float(chances[w, c]))
+                        if family == UNKNOWN:
+                            if not again:
+                                unknown[i, k, numbers[place]] = row
+                            continue
+                        known.add((i, k))
+                        if not again:
+                            key = (i, numbers[place], family)
+                            found[key] = max(found.get(key, (0, 0)), row)
+                found |= {(i, n, UNKNOWN): row for (i, k, n), row in unknown.items() if (i, k) not in known and i not in known}
                 rows = [(i, n, f, p, s) for (i, n, f), (s, p) in found.items()]
                 i, n, f, p, s = zip(*rows, strict=True) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(i, pa.int64())), pa.array(n, pa.int32()), pa.array(f, pa.string()),
                      pa.array(p, pa.float64()), pa.array(s, pa.float64())],
-                    ["doc_id", "paragraph", "family", "probability", "similarity"])
+                    ["doc_id", "line", "family", "probability", "similarity"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(scan, f"doc_id {id_type}, paragraph int, family string, probability double, similarity double"))
+            .mapInArrow(scan, f"doc_id {id_type}, line int, family string, probability double, similarity double"))

@@ -185,26 +185,27 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
     """Group documents linked, directly or through others, by fingerprints within ``radius`` bits.
 
     Returns a row per row of ``docs``: (doc_id, text_key, fingerprint as 16 hex
-    digits, component_id). ``component_id`` is the smallest doc_id of the group, a
+    digits, component_id, kept). ``component_id`` is the smallest doc_id of the group, a
     document without neighbours being its own; null ids don't name a group
     unless it has no other. Null and empty texts have fingerprint zero, which
-    links like any other. An empty table gives no rows.
+    links like any other. ``kept`` is true for one text of each group, of the id that names it;
+    rows that repeat id and text share it. An empty table gives no rows.
     """
     keys = stored(fingerprints(docs, words), "fingerprints")
-    distinct = stored(keys.groupBy("fingerprint").agg(F.min("doc_id").alias("lead")), "distinct-fingerprints")
+    # min() takes a document with an id, then the smallest id, then one of its texts.
+    lead = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key"))
+    distinct = stored(keys.groupBy("fingerprint").agg(lead.alias("lead")), "distinct-fingerprints")
     parts = stored(connected_components(link_fingerprints(distinct.select("fingerprint"), radius)), "linked-fingerprints")
     linked = distinct.join(small(parts), distinct["fingerprint"] == parts["node"]).select("fingerprint", "component", "lead")
-    leads = stored(linked.groupBy("component").agg(F.min("lead").alias("component_id")), "group-leads")
-    groups = parts.join(small(leads), "component").select(F.col("node").alias("fingerprint"), "component_id")
-    names = (distinct.join(small(groups), "fingerprint", "left")
-             .select("fingerprint", F.coalesce("component_id", "lead").alias("component_id")))
+    leads = stored(linked.groupBy("component").agg(F.min("lead").alias("first")), "group-leads")
+    groups = parts.join(small(leads), "component").select(F.col("node").alias("fingerprint"), "first")
+    names = distinct.join(small(groups), "fingerprint", "left").select("fingerprint", F.coalesce("first", "lead").alias("first"))
     return (keys.join(names, "fingerprint")
             .select("doc_id", "text_key", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-                    "component_id"))
+                    F.col("first.doc_id").alias("component_id"),
+                    (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document left of each group, that with the smallest doc_id; columns as they were."""
-    found = near_duplicates(docs, words, radius)
-    return keep_one(docs, found.select("doc_id", "text_key",
-                                       F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    return keep_one(docs, near_duplicates(docs, words, radius).select("doc_id", "text_key", "kept"))

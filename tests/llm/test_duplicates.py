@@ -130,3 +130,19 @@ def test_near_drop_on_odd_rows(spark):
     groups = {r.component_id for r in near_duplicates(docs).collect()}
     assert left.count() == len(groups)
     assert drop_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_of_each_group_stays_without_proper_ids(spark):
+    """Made-up near copies: some without an id, some under one id."""
+    long = " ".join(f"{PROSE} {i}" for i in range(60))
+    near = [long, long + " more", "more " + long, long.upper()]
+    for ids in ([None] * 4, [7] * 4, [7, None, 7, 3]):
+        docs = spark.createDataFrame([(i, t, "en", "a", 1, "own") for i, t in zip(ids, near)] + [(1, "else", "en", "a", 1, "own")], SCHEMA)
+        left = drop_near_duplicates(docs).collect()
+        assert len(left) == 2 and (3 not in ids or 3 in [r.doc_id for r in left])
+
+
+def test_exact_groups_of_text_ids(spark):
+    docs = documents(spark, ["a b", "ab", "a  b", "c", None]).withColumn("doc_id", F.concat(F.lit("x"), F.col("doc_id").cast("string")))
+    got = {r.doc_id: (r.keep_id, r.kept) for r in exact_duplicates(docs).collect()}
+    assert got == {"x0": ("x2", False), "x1": ("x2", False), "x2": ("x2", True), "x3": ("x3", True), "x4": ("x4", True)}

@@ -66,7 +66,7 @@ def test_notices(spark):
             want.add((len(texts), k % 3, family))
         texts.append("\n".join(lines))
     texts += ["Renew your driving license at the public office.", "MIT is a university."]
-    got = {(r.doc_id, r.paragraph, r.family) for r in licence_notices(documents(spark, texts)).collect()}
+    got = {(r.doc_id, r.line, r.family) for r in licence_notices(documents(spark, texts)).collect()}
     assert not got - want and len(got) >= 0.95 * len(want)
     assert licence_notices(odd_documents(spark)).count() == 0
     assert licence_notices(spark.createDataFrame([], SCHEMA)).count() == 0
@@ -91,3 +91,27 @@ def test_dual_tagged_and_unknown_notices(spark):
     for r in licence_notices(documents(spark, [*want, *[PROSE] * 50])).collect():
         got[list(want)[r.doc_id]].add(r.family)
     assert got == want
+
+
+def test_wrapped_texts_and_names_without_a_grant(spark):
+    """Public licence texts as files hold them, and made-up sentences that the classifier was not fitted on."""
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a\ncopy of this software and associated documentation\n"
+           "files, to deal in the Software without restriction.")
+    bsd = ("Redistribution and use in source and binary forms,\nwith or without modification, are permitted provided that the\n"
+           "following conditions are met:")
+    want = {
+        f"notes.py\n\n{mit}": {"mit"}, f"# main.c\n{bsd}": {"bsd"}, f"The MIT License (MIT)\n\nCopyright 2024 A. Body\n\n{mit}": {"mit"},
+        "Licensed under Apache-2.0 OR MIT": {"apache-2.0", "mit"}, "The code is released under the\nBSD license, see below.": {"bsd"},
+        "All samples are offered under the MIT licence.": {"mit"}, "This tool is distributed under GPLv3.": {"gpl"},
+        "Our fonts are published under the Apache License 2.0 since May.": {"apache-2.0"}, "It is covered by the Mozilla Public License.": {"mpl-2.0"},
+        "He studied under the MIT professor": set(), "Students under the BSD programme": set(), "The ISC license office opens at nine": set(),
+        "MIT and Harvard are in one town.": set(), "The zlib maintainers met in Berlin.": set(), "A boost for software exports is planned.": set(),
+        "The public may visit the Mozilla office.": set(), "Apache tribes lived under the open sky.": set(), "She drives without a licence.": set(),
+    }
+    got = {text: set() for text in want}
+    for r in licence_notices(documents(spark, [*want, *[PROSE] * 50])).collect():
+        got[list(want)[r.doc_id]].add(r.family)
+    pairs = {(t, f) for t, families in got.items() for f in families}
+    right = {(t, f) for t, families in want.items() for f in families}
+    precision, recall = len(pairs & right) / max(len(pairs), 1), len(pairs & right) / len(right)
+    assert (precision, recall) == (1, 1), (pairs - right, right - pairs)
