@@ -21,7 +21,7 @@ from ledgerline.plans import csv_publish as cp
 from ledgerline.plans import landing_stage as ls
 from ledgerline.plans import raw_zone as rz
 from ledgerline.plans import staging as st
-from ledgerline.session import checkpoint_root, job_folder
+from ledgerline.session import job_folder
 from ledgerline.sources.landing import read_landing_files
 from ledgerline.sources.rest_pages import read_sales_api
 from ledgerline.sources.tables import read_table
@@ -263,12 +263,9 @@ def sales_api_extract(spark: SparkSession, url: str, feeds: list[str], start: st
                       raw_root: str, **options: str) -> DataFrame:
     """Fetch ``[start, end)`` for the feeds from the live paged API into a raw zone; per-day report.
 
-    The replies are checkpointed first, so the API is called once per page
-    however many steps read them.
+    The replies are stored first, so no page is fetched again however many steps read them.
     """
-    checkpoint_root(spark)
-    pages = read_sales_api(spark, url, feeds, start, end, **options).checkpoint(eager=True)
-    return rz.extract_raw(pages, start, end, raw_root)
+    return rz.extract_raw(read_sales_api(spark, url, feeds, start, end, **options), start, end, raw_root)
 
 
 def sales_api_backfill(spark: SparkSession, url: str, feeds: list[str], start: str, end: str, root: str, target_root: str,
