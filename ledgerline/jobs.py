@@ -195,10 +195,10 @@ def sales_catch_up(spark: SparkSession, tables_dir: str, start: str | None, end:
 
 def sales_backfill_staging(spark: SparkSession, tables_dir: str, start: str | None = None,
                            end: str | None = None, root: str | None = None,
-                           batch_days: int | None = None) -> DataFrame:
+                           batch_days: int | None = None, batch_bytes: int = st.BATCH_BYTES) -> DataFrame:
     """Extract and stage every shop-day of ``[start, end)``; per-day outcome report."""
     pages = _sales(spark, tables_dir, "sale_pages")
-    return st.backfill_staging(pages, start, end, _root(spark, root, "backfill"), batch_days)
+    return st.backfill_staging(pages, start, end, _root(spark, root, "backfill"), batch_days, batch_bytes=batch_bytes)
 
 
 def sales_backfill_resume(spark: SparkSession, tables_dir: str, start: str | None, end: str | None,
