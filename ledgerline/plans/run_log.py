@@ -23,6 +23,11 @@ def _runs(spark: SparkSession, root: str) -> dict[int, bool]:
     return {int(n[4:]): fs.exists(path(f"{root}/{n}/_SUCCESS")) for n in names if n.startswith("run=")}
 
 
+def holds_runs(spark: SparkSession, root: str) -> bool:
+    """Whether any run has finished logging under ``root``."""
+    return any(_runs(spark, root).values())
+
+
 def append(rows: DataFrame, root: str) -> int:
     """Log ``rows`` as a new run; returns its number."""
     run = max(_runs(rows.sparkSession, root), default=0) + 1
