@@ -33,13 +33,12 @@ def day_folders(spark: SparkSession, root: str, start: dt.date | None, end: dt.d
     A reader given only these lists no other day's files. Without a bound on the range
     the answer is ``root`` itself, and an empty list if there is nothing to read.
     """
-    fs, p = _fs_path(spark, root)
-    if not fs.exists(p):
-        return []
-    if start is None and end is None:
-        return [root]
     base, first, last = root.rstrip("/"), str(start or ""), str(end or "9999-99-99")
-    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/feed=*/ds=*")) or []
+    if start is None and end is None:
+        fs, feeds = _fs_path(spark, f"{base}/feed=*")
+        return [root] if fs.globStatus(feeds) else []
+    fs, folders = _fs_path(spark, f"{base}/feed=*/ds=*")
+    found = fs.globStatus(folders) or []
     days = {s.getPath().getName() for s in found}
     return [f"{base}/feed=*/{day}" for day in sorted(days) if first <= day[3:] < last]
 
