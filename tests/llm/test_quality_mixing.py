@@ -6,10 +6,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm.mixing import mix_sources, mixed_documents, rows_before
-from ledgerline.llm.quality import good_documents, quality_scores
+from ledgerline.llm.quality import features, good_documents, held_out, quality_scores, train
 
 from .rows import PROSE, SCHEMA, documents, odd_documents
 
@@ -32,6 +34,15 @@ def test_quality_tells_held_out_junk(spark):
     assert sum(r.predicted == labels[r.doc_id][1] for r in rows) >= 0.95 * len(rows)
 
 
+def test_quality_learns_from_every_label(spark):
+    docs = spark.range(26_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 7 + 1).cast("int")).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 > 2).cast("int").alias("quality"))
+    counts = docs.where(~held_out()).groupBy("text").count().collect()
+    assert sum(r["count"] for r in counts) > 20_000
+    expected = np.average([features(r.text.encode()) for r in counts], axis=0, weights=[r["count"] for r in counts])
+    assert np.allclose(train(docs, labels).mean, expected, rtol=1e-9, atol=1e-12)
+
+
 def test_quality_on_odd_rows(spark):
     docs = odd_documents(spark)
     table = spark.createDataFrame([(i, i % 2, 0) for i in range(12)], "doc_id long, quality int, toxic int")
