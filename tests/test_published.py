@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import duckdb
 
@@ -38,6 +39,15 @@ def test_single_column_keeps_empty_lines(spark, out_dir):
     assert {(r.line, r.cell) for r in cells} == {(2, "x"), (4, "y")}
 
 
+def test_export_keeps_the_days_of_a_shop_in_one_folder(spark, out_dir):
+    days = _days(spark, d1=[{"a": "x"}], d2=[{"a": "y"}], d3=[])
+    for _ in range(2):  # the second export replaces the files of the first
+        cells = cp.csv_export(days, None, None, out_dir).collect()
+        assert {(r.feed, r.ds, r.line, r.cell) for r in cells} == {("shop 1+2", D1, 1, "x"), ("shop 1+2", D2, 1, "y")} and len(cells) == 2
+    assert sorted(os.listdir(out_dir)) == ["feed=shop+1%2B2"]
+    assert sorted(os.listdir(f"{out_dir}/feed=shop+1%2B2")) == [f"sales_{ds}.csv" for ds in (D1, D2, D3)]
+
+
 def test_published_sales_and_rejected_headers(spark, out_dir):
     target = f"{out_dir}/my files"
     days = _days(spark, d1=[rec(client='Q "x"\n, ', price=5), rec(client="", price="7.5"), rec(price="-3")],
