@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_records import element_count, invalid_count
+from ledgerline.functions.json_records import element_count, invalid_count, json_array
 from ledgerline.operators import landing as ld
 from ledgerline.plans import csv_publish as cp
 
@@ -73,3 +73,8 @@ def test_cells_keep_digits_and_last_values(spark, out_dir):
     cells = {r.column_name: r.cell for r in cp.csv_export(pages, None, None, out_dir).collect()}
     assert cells == {"a": held["a"], "b": "10.0", "c": held["c"], "d": '{"z":1,"y":[2.5]}', "e": "true", "f": "10.0", "g": held["g"], "h": "2",
                      "j": "0.1"}
+
+
+def test_array_is_parsed_once():
+    # The second reading is for texts of more than 128 MB that hold no array of smaller records.
+    assert str(json_array("t")).count("from_json") == 2
