@@ -138,3 +138,18 @@ def test_keys_come_from_objects_only(spark):
                                   "feed string, ds date, page int, status int, body string")
     got = [tuple(r) for r in csv_columns(pages).orderBy("ordinal").collect()]
     assert got == [("b", 1, 1), ("a", 2, 2)]
+
+
+def test_column_list_sorts_no_page_bodies_and_no_single_records(spark):
+    """A task's memory must not follow the text or the records it reads."""
+    import datetime as dt
+
+    day = dt.date(2024, 3, 1)
+    body = "[" + ",".join(['{"b": 1, "a": 2}'] * 50 + ['{"c": 3}']) + "]"
+    pages = spark.createDataFrame([("s", day, 1, 200, body), ("s", day, 2, 200, '[{"c": 1}]'), ("s", day, 3, 404, "")],
+                                  "feed string, ds date, page int, status int, body string")
+    found = pg.csv_columns(pages)
+    assert [tuple(r) for r in found.orderBy("ordinal").collect()] == [("b", 1, 50), ("a", 2, 50), ("c", 3, 2)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan
+    assert any("HashAggregate(keys=[ds" in line and "column_name" in line for line in plan.splitlines())
