@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_records import SALE_AVRO_SCHEMA, STRING_FIELDS, element_count, invalid_count, sale_columns
+from ledgerline.functions.json_records import SALE_AVRO_SCHEMA, STRING_FIELDS, invalid_elements, json_array, sale_columns
 from ledgerline.operators import landing as ld
 from ledgerline.plans import run_log
 from ledgerline.plans.staging import AVRO_FORMAT
@@ -51,8 +51,8 @@ def stage_report(files: DataFrame, folders: DataFrame | None = None) -> DataFram
     Every file is parsed once, where it is read, to a count of records and of invalid ones;
     only these counts are brought together by folder.
     """
-    counts = ld.selected_files(files, folders).select(
-        "folder", "file_name", "staged_name", element_count("content").alias("n"), invalid_count("content").alias("invalid"))
+    parsed = ld.selected_files(files, folders).select("folder", "file_name", "staged_name", json_array("content").alias("elements"))
+    counts = parsed.select("folder", "file_name", "staged_name", F.array_size("elements").alias("n"), invalid_elements("elements").alias("invalid"))
     passes = F.coalesce(F.col("n").isNotNull() & (F.col("invalid") == 0), F.lit(False))
     ok = F.min(passes).over(Window.partitionBy("folder"))
     return (counts.withColumn("ok", ok)
