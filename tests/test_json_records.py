@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_records import element_count, invalid_count, json_array
+from ledgerline.functions.json_records import element_count, invalid_count, json_array, object_keys
 from ledgerline.operators import landing as ld
 from ledgerline.plans import csv_publish as cp
 
@@ -78,3 +78,10 @@ def test_cells_keep_digits_and_last_values(spark, out_dir):
 def test_array_is_parsed_once():
     # The second reading is for texts of more than 128 MB that hold no array of smaller records.
     assert str(json_array("t")).count("from_json") == 2
+
+
+def test_keys_of_objects_only(spark):
+    # Texts made up for the test: repeated keys, elements that aren't objects and a string that looks like one.
+    texts = ['[{"b": 1, "a": {"x": 2}, "b": 3}, {}]', '[{"a": 1}, "{\\"q\\": 1}", 5, null, [{"z": 1}], {"c": null}]', '[{"a": 1}, null]', "[]"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, t string").select("id", object_keys("t").alias("k")).collect()
+    assert {r.id: r.k for r in rows} == {0: [["b", "a"], []], 1: [["a"], None, None, None, None, ["c"]], 2: [["a"], None], 3: []}
